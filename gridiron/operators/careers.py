@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridiron import spec
 from gridiron.functions import ieee_divide
-from gridiron.operators.marts import SKILL_MEASURES
+from gridiron.operators.marts import MART_CTES, SKILL_MEASURES
 
 SHARES = ("ms_rec", "ms_rec_yds", "ms_rec_td", "est_yprr")
 PEAK_MEASURES = ("rush_yds", "receptions", "rec_yds", "rec_tds", "punt_return_yds", "kick_return_yds")
@@ -132,3 +132,78 @@ def receiver_profile(skill_mart: DataFrame) -> DataFrame:
     careers = career_totals(skill_mart)
     joined = peaks.join(careers, peaks["player_id_max"] == careers["player_id_career"], "inner")
     return joined.drop("player_id_career")
+
+
+# DuckDB SQL stating the same tables; see gridiron.operators.lines. DuckDB's
+# double division already follows IEEE rules and its max() lets NaN win.
+
+CAREER_CTES = f"""{MART_CTES},
+season_shares AS (
+  SELECT *, CAST(receptions AS DOUBLE) / CAST(team_receptions AS DOUBLE) AS ms_rec,
+         CAST(rec_yds AS DOUBLE) / CAST(team_rec_yds AS DOUBLE) AS ms_rec_yds,
+         CAST(rec_tds AS DOUBLE) / CAST(team_rec_tds AS DOUBLE) AS ms_rec_td,
+         CAST(rec_yds AS DOUBLE) / CAST(team_attempts AS DOUBLE) AS est_yprr
+  FROM skill_mart),
+maxima AS (
+  SELECT player_id, name, MAX(rush_yds) AS rush_yds, MAX(receptions) AS receptions,
+         MAX(rec_yds) AS rec_yds, MAX(rec_tds) AS rec_tds, MAX(punt_return_yds) AS punt_return_yds,
+         MAX(kick_return_yds) AS kick_return_yds, MAX(ms_rec) AS ms_rec, MAX(ms_rec_yds) AS ms_rec_yds,
+         MAX(ms_rec_td) AS ms_rec_td, MAX(est_yprr) AS est_yprr
+  FROM season_shares GROUP BY player_id, name),
+peaks AS (
+  SELECT player_id AS player_id_max, name AS name_max, rush_yds AS rush_yds_max,
+         receptions AS receptions_max, rec_yds AS rec_yds_max, rec_tds AS rec_tds_max,
+         punt_return_yds AS punt_return_yds_max, kick_return_yds AS kick_return_yds_max,
+         ms_rec AS ms_rec_max, ms_rec_yds AS ms_rec_yds_max, ms_rec_td AS ms_rec_td_max, est_yprr AS est_yprr_max
+  FROM maxima
+  WHERE receptions > 30 AND NOT isnan(ms_rec) AND NOT isnan(ms_rec_yds)
+    AND NOT isnan(ms_rec_td) AND NOT isnan(est_yprr)),
+career_group AS (
+  SELECT player_id, name, MAX(season) AS last_season,
+         CAST(SUM(games) AS BIGINT) AS games, CAST(SUM(carries) AS BIGINT) AS carries,
+         CAST(SUM(rush_yds) AS BIGINT) AS rush_yds, CAST(SUM(rush_tds) AS BIGINT) AS rush_tds,
+         CAST(SUM(fumbles) AS BIGINT) AS fumbles, CAST(SUM(receptions) AS BIGINT) AS receptions,
+         CAST(SUM(rec_yds) AS BIGINT) AS rec_yds, CAST(SUM(rec_tds) AS BIGINT) AS rec_tds,
+         CAST(SUM(team_receptions) AS BIGINT) AS team_receptions, CAST(SUM(team_rec_yds) AS BIGINT) AS team_rec_yds,
+         CAST(SUM(team_rec_tds) AS BIGINT) AS team_rec_tds, CAST(SUM(team_attempts) AS BIGINT) AS team_attempts,
+         CAST(SUM(punt_returns) AS BIGINT) AS punt_returns, CAST(SUM(punt_return_yds) AS BIGINT) AS punt_return_yds,
+         CAST(SUM(punt_return_tds) AS BIGINT) AS punt_return_tds, CAST(SUM(kick_returns) AS BIGINT) AS kick_returns,
+         CAST(SUM(kick_return_yds) AS BIGINT) AS kick_return_yds, CAST(SUM(kick_return_tds) AS BIGINT) AS kick_return_tds
+  FROM skill_mart GROUP BY player_id, name),
+careers AS (
+  SELECT player_id AS player_id_career, games AS games_career, carries AS carries_career,
+         rush_yds AS rush_yds_career, rush_tds AS rush_tds_career, fumbles AS fumbles_career,
+         receptions AS receptions_career, rec_yds AS rec_yds_career, rec_tds AS rec_tds_career,
+         punt_returns AS punt_returns_career, punt_return_yds AS punt_return_yds_career,
+         punt_return_tds AS punt_return_tds_career, kick_returns AS kick_returns_career,
+         kick_return_yds AS kick_return_yds_career, kick_return_tds AS kick_return_tds_career,
+         CAST(receptions AS DOUBLE) / CAST(team_receptions AS DOUBLE) AS ms_rec_career,
+         CAST(rec_yds AS DOUBLE) / CAST(team_rec_yds AS DOUBLE) AS ms_rec_yds_career,
+         CAST(rec_tds AS DOUBLE) / CAST(team_rec_tds AS DOUBLE) AS ms_rec_td_career,
+         CAST(rec_yds AS DOUBLE) / CAST(team_attempts AS DOUBLE) AS est_yprr_career
+  FROM career_group WHERE last_season > 2005)"""
+
+RECEIVER_SEASON_SHARES_SQL = f"""WITH {CAREER_CTES}
+SELECT season, player_id, name, school, receptions, rec_yds, ms_rec, ms_rec_yds, ms_rec_td, est_yprr
+FROM season_shares"""
+RECEIVER_SEASON_MAXIMA_SQL = f"WITH {CAREER_CTES} SELECT * FROM maxima"
+SEASON_PEAKS_SQL = f"WITH {CAREER_CTES} SELECT * FROM peaks"
+LAST_SEASON_SQL = f"WITH {CAREER_CTES} SELECT player_id, name, last_season FROM career_group"
+CAREER_SUMS_SQL = f"""WITH {CAREER_CTES}
+SELECT player_id, name, last_season, games, carries, rush_yds, receptions, rec_yds, rec_tds,
+       team_receptions, team_rec_yds, team_rec_tds, team_attempts, kick_return_yds
+FROM career_group"""
+CAREER_TOTALS_SQL = f"WITH {CAREER_CTES} SELECT * FROM careers"
+RECEIVER_PROFILE_SQL = f"""WITH {CAREER_CTES}
+SELECT p.*, c.* EXCLUDE (player_id_career)
+FROM peaks p JOIN careers c ON p.player_id_max = c.player_id_career"""
+
+SQL_BY_TABLE = {
+    "receiver_season_shares": RECEIVER_SEASON_SHARES_SQL,
+    "receiver_season_maxima": RECEIVER_SEASON_MAXIMA_SQL,
+    "season_peaks": SEASON_PEAKS_SQL,
+    "last_season": LAST_SEASON_SQL,
+    "career_sums": CAREER_SUMS_SQL,
+    "career_totals": CAREER_TOTALS_SQL,
+    "receiver_profile": RECEIVER_PROFILE_SQL,
+}

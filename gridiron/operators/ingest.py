@@ -130,3 +130,63 @@ def union_stored_and_new_lines(stored: DataFrame, new_lines: DataFrame) -> DataF
     """Stored history plus newly ingested lines, by column name, repeats and overlaps kept."""
     cols = list(spec.STAT_LINE_COLUMNS)
     return stored.select(*cols).unionByName(new_lines.select(*cols))
+
+
+# DuckDB SQL stating the same tables; see gridiron.operators.lines.
+
+SCHEDULED_WEEKS_CTE = """scheduled_weeks AS (
+  SELECT DISTINCT season, season_type, week FROM schedules
+  WHERE season_type <> 'postseason' OR week < 3)"""
+
+ATHLETE_ENTRIES_CTE = """athlete_entries AS (
+  SELECT b.game_id, b.season, b.season_type, b.week, b.fetched_at, b.error, t.school,
+         c.name AS category, y.name AS stat_type, a.id AS athlete_id, a.name, a.stat
+  FROM box_scores b, unnest(b.teams) AS u(t), unnest(t.categories) AS v(c),
+       unnest(c.types) AS w(y), unnest(y.athletes) AS x(a))"""
+
+INGEST_CTES = f"""{SCHEDULED_WEEKS_CTE},
+{ATHLETE_ENTRIES_CTE},
+latest_fetch AS (
+  SELECT b.season, b.season_type, b.week, MAX(b.fetched_at) AS fetched_at
+  FROM box_scores b JOIN scheduled_weeks s USING (season, season_type, week)
+  WHERE b.teams IS NOT NULL GROUP BY b.season, b.season_type, b.week),
+ingested AS (
+  SELECT CAST(e.athlete_id AS BIGINT) AS player_id, e.name, e.stat, e.game_id, e.school, e.category,
+         e.stat_type, e.season, e.season_type, e.week, e.fetched_at AS loaded_at
+  FROM athlete_entries e JOIN latest_fetch l USING (season, season_type, week, fetched_at)
+  WHERE e.error IS NULL
+    AND (e.name IS NULL OR e.name NOT IN (' Team', 'Team', '- Team'))
+    AND (e.stat IS NULL OR e.stat <> '--')
+    AND NOT (e.season_type = 'postseason' AND e.week >= 3))"""
+
+FLATTEN_BOX_SCORES_SQL = f"""WITH {ATHLETE_ENTRIES_CTE}
+SELECT game_id, season, season_type, week, fetched_at, school, category, stat_type, athlete_id, name, stat
+FROM athlete_entries"""
+
+REJECT_BAD_PAYLOADS_SQL = """SELECT season, season_type, week, fetched_at, error FROM box_scores
+WHERE error IS NOT NULL OR teams IS NULL"""
+
+FILTER_POSTSEASON_WEEKS_SQL = """SELECT game_id, season, week, season_type, start_date, home_team, away_team
+FROM schedules WHERE season_type <> 'postseason' OR week < 3"""
+
+RESTRICT_TO_SCHEDULE_SQL = f"""WITH {SCHEDULED_WEEKS_CTE}
+SELECT game_id, season, season_type, week, fetched_at, error, CAST(COALESCE(len(teams), 0) AS INTEGER) AS teams_count
+FROM box_scores b SEMI JOIN scheduled_weeks s USING (season, season_type, week)"""
+
+INGEST_BOX_SCORES_SQL = f"WITH {INGEST_CTES} SELECT * FROM ingested"
+
+UNION_STORED_AND_NEW_LINES_SQL = f"""WITH {INGEST_CTES}
+SELECT player_id, name, stat, game_id, school, category, stat_type, season, season_type, week, loaded_at
+FROM stat_lines UNION ALL SELECT * FROM ingested"""
+
+LOAD_PLAYER_AGES_SQL = "SELECT name, CAST(age AS DOUBLE) AS age FROM player_ages"
+
+SQL_BY_TABLE = {
+    "flatten_box_scores": FLATTEN_BOX_SCORES_SQL,
+    "reject_bad_payloads": REJECT_BAD_PAYLOADS_SQL,
+    "filter_postseason_weeks": FILTER_POSTSEASON_WEEKS_SQL,
+    "restrict_to_schedule": RESTRICT_TO_SCHEDULE_SQL,
+    "ingest_box_scores": INGEST_BOX_SCORES_SQL,
+    "union_stored_and_new_lines": UNION_STORED_AND_NEW_LINES_SQL,
+    "load_player_ages": LOAD_PLAYER_AGES_SQL,
+}

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridiron.operators.player_seasons import PLAYER_SEASON_CTES
+
 SKILL_MEASURES = (
     "games",
     "carries",
@@ -97,3 +99,58 @@ def defense_mart(player_seasons: DataFrame) -> DataFrame:
     Every column is an integer, so no value can be infinite.
     """
     return _resum(player_seasons, DEFENSE_KEYS, DEFENSE_MEASURES)
+
+
+# DuckDB SQL stating the same tables; see gridiron.operators.lines.
+
+MART_CTES = f"""{PLAYER_SEASON_CTES},
+skill_mart AS (
+  SELECT season, player_id, name, school,
+         CAST(SUM(games) AS BIGINT) AS games, CAST(SUM(carries) AS BIGINT) AS carries,
+         CAST(SUM(rush_yds) AS BIGINT) AS rush_yds, CAST(SUM(rush_tds) AS BIGINT) AS rush_tds,
+         CAST(SUM(fumbles) AS BIGINT) AS fumbles, CAST(SUM(team_carries) AS BIGINT) AS team_carries,
+         CAST(SUM(team_rush_yds) AS BIGINT) AS team_rush_yds, CAST(SUM(team_rush_tds) AS BIGINT) AS team_rush_tds,
+         CAST(SUM(receptions) AS BIGINT) AS receptions, CAST(SUM(rec_yds) AS BIGINT) AS rec_yds,
+         CAST(SUM(rec_tds) AS BIGINT) AS rec_tds, CAST(SUM(team_receptions) AS BIGINT) AS team_receptions,
+         CAST(SUM(team_rec_yds) AS BIGINT) AS team_rec_yds, CAST(SUM(team_rec_tds) AS BIGINT) AS team_rec_tds,
+         CAST(SUM(team_attempts) AS BIGINT) AS team_attempts,
+         CAST(SUM(punt_returns) AS BIGINT) AS punt_returns, CAST(SUM(punt_return_yds) AS BIGINT) AS punt_return_yds,
+         CAST(SUM(punt_return_tds) AS BIGINT) AS punt_return_tds,
+         CAST(SUM(kick_returns) AS BIGINT) AS kick_returns, CAST(SUM(kick_return_yds) AS BIGINT) AS kick_return_yds,
+         CAST(SUM(kick_return_tds) AS BIGINT) AS kick_return_tds
+  FROM player_seasons WHERE name IS NOT NULL AND school IS NOT NULL
+  GROUP BY season, player_id, name, school)"""
+
+SKILL_MART_SQL = f"WITH {MART_CTES} SELECT * FROM skill_mart"
+
+QB_MART_SQL = f"""WITH {PLAYER_SEASON_CTES}
+SELECT season, player_id, name,
+       CAST(SUM(games) AS BIGINT) AS games, CAST(SUM(completions) AS BIGINT) AS completions,
+       CAST(SUM(attempts) AS BIGINT) AS attempts, CAST(SUM(pass_yds) AS BIGINT) AS pass_yds,
+       CAST(SUM(pass_tds) AS BIGINT) AS pass_tds, CAST(SUM(pass_ints) AS BIGINT) AS pass_ints,
+       CAST(SUM(carries) AS BIGINT) AS carries, CAST(SUM(rush_yds) AS BIGINT) AS rush_yds,
+       CAST(SUM(rush_tds) AS BIGINT) AS rush_tds, CAST(SUM(fumbles) AS BIGINT) AS fumbles,
+       CAST(SUM(team_carries) AS BIGINT) AS team_carries, CAST(SUM(team_rush_yds) AS BIGINT) AS team_rush_yds,
+       CAST(SUM(team_rush_tds) AS BIGINT) AS team_rush_tds
+FROM player_seasons WHERE name IS NOT NULL
+GROUP BY season, player_id, name"""
+
+DEFENSE_MART_SQL = f"""WITH {PLAYER_SEASON_CTES}
+SELECT season, player_id, name,
+       CAST(SUM(games) AS BIGINT) AS games, CAST(SUM(def_pd) AS BIGINT) AS def_pd,
+       CAST(SUM(def_qb_hur) AS BIGINT) AS def_qb_hur, CAST(SUM(def_sacks) AS BIGINT) AS def_sacks,
+       CAST(SUM(def_solo) AS BIGINT) AS def_solo, CAST(SUM(def_td) AS BIGINT) AS def_td,
+       CAST(SUM(def_tfl) AS BIGINT) AS def_tfl, CAST(SUM(def_tot) AS BIGINT) AS def_tot,
+       CAST(SUM(def_int) AS BIGINT) AS def_int,
+       CAST(SUM(team_def_pd) AS BIGINT) AS team_def_pd, CAST(SUM(team_def_qb_hur) AS BIGINT) AS team_def_qb_hur,
+       CAST(SUM(team_def_sacks) AS BIGINT) AS team_def_sacks, CAST(SUM(team_def_solo) AS BIGINT) AS team_def_solo,
+       CAST(SUM(team_def_td) AS BIGINT) AS team_def_td, CAST(SUM(team_def_tfl) AS BIGINT) AS team_def_tfl,
+       CAST(SUM(team_def_tot) AS BIGINT) AS team_def_tot
+FROM player_seasons WHERE name IS NOT NULL
+GROUP BY season, player_id, name"""
+
+SQL_BY_TABLE = {
+    "skill_mart": SKILL_MART_SQL,
+    "qb_mart": QB_MART_SQL,
+    "defense_mart": DEFENSE_MART_SQL,
+}
