@@ -189,29 +189,31 @@ def team_player_reconciliation(clean_lines: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB SQL stating the same tables; see gridiron.operators.lines.
+# DuckDB SQL stating the same tables; see gridiron.operators.lines. Casts inside
+# a CASE use TRY_CAST because DuckDB may evaluate a repeated cast on every row;
+# the branch condition already selects the rows whose text is a number.
 
 TEAM_GAME_TOTALS_CTE = """team_game_totals AS (
   SELECT season, game_id, school,
-    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'C/ATT' THEN CAST(split_part(stat, '/', 1) AS BIGINT) END), 0) AS BIGINT) AS team_completions,
-    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'C/ATT' THEN CAST(split_part(stat, '/', 2) AS BIGINT) END), 0) AS BIGINT) AS team_attempts,
-    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'YDS' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_pass_yds,
-    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'TD' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_pass_tds,
-    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'INT' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_pass_ints,
-    CAST(COALESCE(SUM(CASE WHEN category = 'rushing' AND stat_type = 'CAR' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_carries,
-    CAST(COALESCE(SUM(CASE WHEN category = 'rushing' AND stat_type = 'YDS' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_rush_yds,
-    CAST(COALESCE(SUM(CASE WHEN category = 'rushing' AND stat_type = 'TD' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_rush_tds,
-    CAST(COALESCE(SUM(CASE WHEN category = 'receiving' AND stat_type = 'REC' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_receptions,
-    CAST(COALESCE(SUM(CASE WHEN category = 'receiving' AND stat_type = 'YDS' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_rec_yds,
-    CAST(COALESCE(SUM(CASE WHEN category = 'receiving' AND stat_type = 'TD' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_rec_tds,
-    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'PD' THEN CAST(stat AS DOUBLE) END), 0) AS team_def_pd,
-    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'QB HUR' THEN CAST(stat AS DOUBLE) END), 0) AS team_def_qb_hur,
-    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'SACKS' THEN CAST(stat AS DOUBLE) END), 0) AS team_def_sacks,
-    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'SOLO' THEN CAST(stat AS DOUBLE) END), 0) AS team_def_solo,
-    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'TD' THEN CAST(stat AS DOUBLE) END), 0) AS team_def_td,
-    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'TFL' THEN CAST(stat AS DOUBLE) END), 0) AS team_def_tfl,
-    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'TOT' THEN CAST(stat AS DOUBLE) END), 0) AS team_def_tot,
-    CAST(COALESCE(SUM(CASE WHEN category = 'interceptions' AND stat_type = 'INT' THEN CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_def_int
+    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'C/ATT' THEN TRY_CAST(split_part(stat, '/', 1) AS BIGINT) END), 0) AS BIGINT) AS team_completions,
+    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'C/ATT' THEN TRY_CAST(split_part(stat, '/', 2) AS BIGINT) END), 0) AS BIGINT) AS team_attempts,
+    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'YDS' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_pass_yds,
+    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'TD' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_pass_tds,
+    CAST(COALESCE(SUM(CASE WHEN category = 'passing' AND stat_type = 'INT' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_pass_ints,
+    CAST(COALESCE(SUM(CASE WHEN category = 'rushing' AND stat_type = 'CAR' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_carries,
+    CAST(COALESCE(SUM(CASE WHEN category = 'rushing' AND stat_type = 'YDS' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_rush_yds,
+    CAST(COALESCE(SUM(CASE WHEN category = 'rushing' AND stat_type = 'TD' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_rush_tds,
+    CAST(COALESCE(SUM(CASE WHEN category = 'receiving' AND stat_type = 'REC' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_receptions,
+    CAST(COALESCE(SUM(CASE WHEN category = 'receiving' AND stat_type = 'YDS' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_rec_yds,
+    CAST(COALESCE(SUM(CASE WHEN category = 'receiving' AND stat_type = 'TD' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_rec_tds,
+    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'PD' THEN TRY_CAST(stat AS DOUBLE) END), 0) AS team_def_pd,
+    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'QB HUR' THEN TRY_CAST(stat AS DOUBLE) END), 0) AS team_def_qb_hur,
+    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'SACKS' THEN TRY_CAST(stat AS DOUBLE) END), 0) AS team_def_sacks,
+    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'SOLO' THEN TRY_CAST(stat AS DOUBLE) END), 0) AS team_def_solo,
+    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'TD' THEN TRY_CAST(stat AS DOUBLE) END), 0) AS team_def_td,
+    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'TFL' THEN TRY_CAST(stat AS DOUBLE) END), 0) AS team_def_tfl,
+    COALESCE(SUM(CASE WHEN category = 'defensive' AND stat_type = 'TOT' THEN TRY_CAST(stat AS DOUBLE) END), 0) AS team_def_tot,
+    CAST(COALESCE(SUM(CASE WHEN category = 'interceptions' AND stat_type = 'INT' THEN TRY_CAST(stat AS BIGINT) END), 0) AS BIGINT) AS team_def_int
   FROM clean_stat_lines
   GROUP BY season, game_id, school)"""
 
@@ -273,3 +275,25 @@ SELECT c.player_id, c.name, c.stat, c.game_id, c.school, c.category, c.stat_type
        t.team_completions, t.team_attempts, t.team_carries, t.team_receptions, t.team_rec_yds,
        t.team_rec_tds, t.team_def_sacks, t.team_def_int
 FROM clean_stat_lines c JOIN team_game_totals t USING (season, game_id, school)"""
+
+TEAM_PLAYER_RECONCILIATION_SQL = f"""WITH {CLEAN_LINES_CTE},
+{TEAM_GAME_TOTALS_CTE},
+per_player AS (
+  SELECT season, game_id, school, player_id,
+    SUM(CASE WHEN category = 'passing' AND stat_type = 'C/ATT' THEN TRY_CAST(split_part(stat, '/', 1) AS BIGINT) END) AS completions,
+    SUM(CASE WHEN category = 'rushing' AND stat_type = 'CAR' THEN TRY_CAST(stat AS BIGINT) END) AS carries,
+    SUM(CASE WHEN category = 'receiving' AND stat_type = 'REC' THEN TRY_CAST(stat AS BIGINT) END) AS receptions,
+    SUM(CASE WHEN category = 'defensive' AND stat_type = 'SACKS' THEN TRY_CAST(stat AS DOUBLE) END) AS def_sacks
+  FROM clean_stat_lines GROUP BY season, game_id, school, player_id),
+player_sums AS (
+  SELECT season, game_id, school, COALESCE(SUM(completions), 0) AS completions,
+         COALESCE(SUM(carries), 0) AS carries, COALESCE(SUM(receptions), 0) AS receptions,
+         COALESCE(SUM(def_sacks), 0) AS def_sacks
+  FROM per_player GROUP BY season, game_id, school)
+SELECT t.season, t.game_id, t.school, m.measure, m.team_value, m.player_value
+FROM team_game_totals t JOIN player_sums p USING (season, game_id, school),
+     LATERAL (VALUES ('completions', CAST(t.team_completions AS DOUBLE), CAST(p.completions AS DOUBLE)),
+                     ('carries', CAST(t.team_carries AS DOUBLE), CAST(p.carries AS DOUBLE)),
+                     ('receptions', CAST(t.team_receptions AS DOUBLE), CAST(p.receptions AS DOUBLE)),
+                     ('def_sacks', t.team_def_sacks, p.def_sacks)) AS m(measure, team_value, player_value)
+WHERE abs(m.team_value - m.player_value) > 1e-9 * greatest(1.0, abs(m.team_value))"""
