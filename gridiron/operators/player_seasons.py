@@ -26,13 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.functions import games_played, zero_if_null
+from gridiron.functions import attempted, games_played, made, stat_value, zero_if_null
 from gridiron.operators.lines import (
     LINE_CTES,
     cast_stat_values,
     is_used,
-    player_identities,
-    split_made_attempted,
 )
 from gridiron.operators.team_games import TEAM_GAME, TEAM_GAME_TOTALS_CTE, sum_team_measures
 
@@ -106,18 +104,6 @@ def sum_count_by_player_season(clean_lines: DataFrame, categories: Iterable[str]
     )
 
 
-def made_attempted_totals(clean_lines: DataFrame) -> DataFrame:
-    """Season sums of the two halves of a player's clean C/ATT lines."""
-    return (
-        split_made_attempted(clean_lines)
-        .groupBy(*PLAYER_SEASON)
-        .agg(
-            zero_if_null(F.sum("completions"), "long").alias("completions"),
-            zero_if_null(F.sum("attempts"), "long").alias("attempts"),
-        )
-    )
-
-
 def team_game_appearances(clean_lines: DataFrame, categories: Iterable[str]) -> DataFrame:
     """Distinct (player-season, category, team-game) of the player's used lines.
 
@@ -158,91 +144,158 @@ def sum_team_denominators(
     )
 
 
-def _measure_sum(category: str, stat_type: str, name: str) -> Column:
-    matches = (F.col("category") == F.lit(category)) & (F.col("stat_type") == F.lit(stat_type))
-    return zero_if_null(F.sum(F.when(matches, F.col("total"))), column_type(name)).alias(name)
+def stat_type_totals(clean_lines: DataFrame, categories: Iterable[str] | None = None) -> DataFrame:
+    """Per player-season, category and stat type: line count, value sum and C/ATT halves.
+
+    The one pass over the lines that every player-season table starts from.
+    Map-side partial aggregation runs before the shuffle.
+    """
+    cats = _categories(categories)
+    is_made_attempted = (F.col("category") == F.lit(spec.PASSING)) & (
+        F.col("stat_type") == F.lit(spec.MADE_ATTEMPTED)
+    )
+    return (
+        clean_lines.where(is_used(cats))
+        .groupBy(*PLAYER_SEASON, "category", "stat_type")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            zero_if_null(F.sum(F.when(~is_made_attempted, stat_value())), "double").alias("total"),
+            F.sum(F.when(is_made_attempted, made())).alias("made"),
+            F.sum(F.when(is_made_attempted, attempted())).alias("attempted"),
+        )
+    )
+
+
+def _denominator_columns(categories: Iterable[str]) -> list[str]:
+    return [d for c in categories if c in spec.DENOMINATORS for d in spec.DENOMINATORS[c]]
 
 
-def category_rows(clean_lines: DataFrame, categories: Iterable[str] | None = None) -> DataFrame:
-    """One row per player-season, category and line count, with that category's columns.
+def season_groups(clean_lines: DataFrame, categories: Iterable[str] | None = None,
+                  identities: bool = False) -> DataFrame:
+    """One row per player-season with everything its wide rows are made from.
 
-    Each row carries the category's games column (the line count), its
-    measures (a type's total where that type's count equals the row's count,
-    else 0), its team denominators and, for passing, the season's completions
-    and attempts. Columns of other categories are null.
+    Three inputs meet in one shuffle on (season, player_id): the stat-type
+    totals, the denominators (team totals summed over the player's distinct
+    team-games per category) and, with `identities`, the distinct (name,
+    school) pairs of the player's clean lines. Each is first reduced by a
+    partially aggregated grouping of its own, so a hot player id costs one
+    partial row per task. A group then holds at most one entry per stat type,
+    one sum per denominator and its distinct (name, school) pairs: bounded by
+    the vocabulary and the schools, never by the number of lines.
     """
     cats = _categories(categories)
-    totals = sum_count_by_player_season(clean_lines, cats)
-    measure_aggs = [
-        _measure_sum(cat, stat_type, name)
-        for cat in cats
-        for stat_type, name in spec.PLAYER_MEASURES[cat].items()
+    den_cols = _denominator_columns(cats)
+    parts = [
+        stat_type_totals(clean_lines, cats).select(
+            *PLAYER_SEASON, F.lit("type").alias("kind"), "category", "stat_type",
+            "lines", "total", "made", "attempted",
+        )
     ]
-    rows = totals.groupBy(*PLAYER_SEASON, "category", F.col("lines").alias("n")).agg(*measure_aggs)
-    games = [F.when(F.col("category") == F.lit(c), F.col("n")).alias(spec.GAMES_COLUMNS[c])
-             for c in cats if c in spec.GAMES_COLUMNS]
-    rows = rows.select("*", *games)
-
     den_cats = [c for c in cats if c in spec.DENOMINATORS]
     if den_cats:
-        den_cols = [d for c in den_cats for d in spec.DENOMINATORS[c]]
-        dens = sum_team_denominators(clean_lines, den_cats, den_cols).drop("team_games")
-        rows = rows.join(dens, [*PLAYER_SEASON, "category"], "left")
-        # A denominator belongs only to the rows of its own category.
-        rows = rows.select(
-            *[c for c in rows.columns if c not in den_cols],
-            *[
-                F.when(F.col("category").isin(*[k for k in den_cats if d in spec.DENOMINATORS[k]]), F.col(d)).alias(d)
-                for d in den_cols
-            ],
+        names = [d.removeprefix("team_") for d in den_cols]
+        totals = sum_team_measures(clean_lines, names, prefix="team_")
+        dens = (
+            team_game_appearances(clean_lines, den_cats)
+            .join(totals, TEAM_GAME, "inner")
+            .groupBy(*PLAYER_SEASON, "category")
+            .agg(*[F.sum(d).alias(d) for d in den_cols])
         )
+        parts.append(dens.select(*PLAYER_SEASON, F.lit("den").alias("kind"), "category", *den_cols))
+    if identities:
+        names = clean_lines.select(*PLAYER_SEASON, "name", "school").distinct()
+        parts.append(names.select(*PLAYER_SEASON, F.lit("identity").alias("kind"), "name", "school"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p, allowMissingColumns=True)
+
+    kind = F.col("kind")
+    is_made_attempted = (F.col("category") == F.lit(spec.PASSING)) & (
+        F.col("stat_type") == F.lit(spec.MADE_ATTEMPTED)
+    )
+    is_type = kind == F.lit("type")
+    aggs = [
+        F.collect_list(
+            F.when(is_type & ~is_made_attempted, F.struct("category", "stat_type", "lines", "total"))
+        ).alias("_types")
+    ]
     if spec.PASSING in cats:
-        cpa = made_attempted_totals(clean_lines)
-        rows = rows.join(cpa, PLAYER_SEASON, "left").select(
-            *[c for c in rows.columns],
-            *[
-                F.when(F.col("category") == F.lit(spec.PASSING), zero_if_null(F.col(c), "long")).alias(c)
-                for c in ("completions", "attempts")
-            ],
+        aggs += [
+            F.sum(F.when(is_type & is_made_attempted, F.col("made"))).alias("_completions"),
+            F.sum(F.when(is_type & is_made_attempted, F.col("attempted"))).alias("_attempts"),
+        ]
+    for c in den_cats:
+        in_c = (kind == F.lit("den")) & (F.col("category") == F.lit(c))
+        aggs += [F.sum(F.when(in_c, F.col(d))).alias(f"_{d}") for d in spec.DENOMINATORS[c]]
+    if identities:
+        aggs.append(
+            F.collect_set(F.when(kind == F.lit("identity"), F.struct("name", "school"))).alias("_identities")
         )
-    return rows
+    return union.groupBy(*PLAYER_SEASON).agg(*aggs).where(F.size("_types") > 0)
 
 
-def pair_category_rows(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Every combination of one row per category for each player-season.
+def _rows_of_category(category: str) -> Column:
+    """A player-season's rows of one category: one per distinct line count.
 
-    A category the player-season lacks contributes one row of zeros. The rows
-    are grouped once by player-season; each list holds at most one row per
-    distinct line count of a category, so it is bounded by the number of stat
-    types, and the combinations are expanded with explode_outer. This replaces
-    a chain of full outer joins, each of which would reshuffle its input.
+    Each measure is its stat type's total where that type's count equals the
+    row's count, else 0.
     """
-    grouped = rows.groupBy(*PLAYER_SEASON).agg(
-        *[
-            F.collect_list(
-                F.when(F.col("category") == F.lit(c), F.struct(*CATEGORY_COLUMNS[c]))
-            ).alias(f"_{c}")
-            for c in categories
-        ]
-    )
+    of_category = F.filter("_types", lambda t: t["category"] == F.lit(category))
+    counts = F.array_distinct(F.transform(of_category, lambda t: t["lines"]))
+
+    def row(n: Column) -> Column:
+        fields = []
+        if category in spec.GAMES_COLUMNS:
+            fields.append(n.alias(spec.GAMES_COLUMNS[category]))
+        for stat_type, name in spec.PLAYER_MEASURES[category].items():
+            matching = F.filter(
+                of_category, lambda t: (t["stat_type"] == F.lit(stat_type)) & (t["lines"] == n)
+            )
+            total = F.aggregate(matching, F.lit(0.0), lambda acc, t: acc + t["total"])
+            fields.append(total.cast(column_type(name)).alias(name))
+        return F.struct(*fields)
+
+    return F.transform(counts, row)
+
+
+def pair_category_rows(groups: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Every combination of one row per category for each player-season group.
+
+    A category the player-season lacks contributes one row of zeros, as do its
+    denominators and, for passing, its completions and attempts. The groups are
+    already partitioned by player-season, so expanding them needs no shuffle;
+    each category has at most one row per distinct line count.
+    """
+    out = groups
     for c in categories:
-        grouped = grouped.select("*", F.explode_outer(f"_{c}").alias(f"_{c}_row")).drop(f"_{c}")
-    return grouped.select(
+        out = out.select("*", F.explode_outer(_rows_of_category(c)).alias(f"_{c}_row"))
+
+    def value(c: str, name: str) -> Column:
+        present = F.col(f"_{c}_row").isNotNull()
+        dtype = column_type(name)
+        if name in ("completions", "attempts"):
+            source = F.col(f"_{name}")
+        elif name in spec.DENOMINATORS.get(c, ()):
+            source = F.col(f"_{name}")
+        else:
+            return zero_if_null(F.col(f"_{c}_row.{name}"), dtype).alias(name)
+        return F.when(present, zero_if_null(source, dtype)).otherwise(F.lit(0).cast(dtype)).alias(name)
+
+    keep = ["_identities"] if "_identities" in groups.columns else []
+    return out.select(
         *PLAYER_SEASON,
-        *[
-            zero_if_null(F.col(f"_{c}_row.{name}"), column_type(name)).alias(name)
-            for c in categories
-            for name in CATEGORY_COLUMNS[c]
-        ],
+        *[value(c, name) for c in categories for name in CATEGORY_COLUMNS[c]],
+        *keep,
     )
 
 
+def category_rows(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The rows of the given categories, combined per player-season."""
+    return pair_category_rows(season_groups(clean_lines, categories), categories)
+
+
 def _single_category(clean_lines: DataFrame, category: str, columns: Sequence[str]) -> DataFrame:
-    rows = category_rows(clean_lines, [category])
-    return rows.select(
-        *PLAYER_SEASON,
-        *[zero_if_null(F.col(c), column_type(c)).alias(c) for c in columns],
-    )
+    return category_rows(clean_lines, [category]).select(*PLAYER_SEASON, *columns)
 
 
 def player_season_passing(clean_lines: DataFrame) -> DataFrame:
@@ -307,8 +360,7 @@ def player_season_defense(clean_lines: DataFrame) -> DataFrame:
     with only interceptions has zero team denominators. Fractions are kept.
     """
     cats = [spec.DEFENSIVE, spec.INTERCEPTIONS]
-    paired = pair_category_rows(category_rows(clean_lines, cats), cats)
-    return paired.select(*PLAYER_SEASON, *DEFENSE_COLUMNS)
+    return category_rows(clean_lines, cats).select(*PLAYER_SEASON, *DEFENSE_COLUMNS)
 
 
 MERGE_ORDER = (
@@ -323,9 +375,9 @@ MERGE_ORDER = (
 )
 
 
-def merged_category_rows(clean_lines: DataFrame) -> DataFrame:
+def merged_category_rows(clean_lines: DataFrame, identities: bool = False) -> DataFrame:
     """Every category side by side, with every column, before truncation."""
-    return pair_category_rows(category_rows(clean_lines), MERGE_ORDER)
+    return pair_category_rows(season_groups(clean_lines, MERGE_ORDER, identities), MERGE_ORDER)
 
 
 MERGE_CATEGORIES_COLUMNS = (
@@ -392,18 +444,26 @@ PLAYER_SEASON_MEASURES = (
 PLAYER_SEASONS_COLUMNS = ("player_id", "season", "name", "school", *PLAYER_SEASON_MEASURES, "games")
 
 
-def season_rows(clean_lines: DataFrame) -> DataFrame:
+def season_rows(clean_lines: DataFrame, identities: bool = False) -> DataFrame:
     """Merged rows with every measure truncated toward zero and games played.
 
     Truncation follows the season sum (2.5 sacks become 2), never a line.
     games is the largest of the five line counts; returns and fumbles never
     count, so a player with only those has 0.
     """
-    merged = merged_category_rows(clean_lines)
+    merged = merged_category_rows(clean_lines, identities)
+    keep = ["_identities"] if identities else []
     return merged.select(
         *PLAYER_SEASON,
         *[F.col(m).cast("long").alias(m) for m in PLAYER_SEASON_MEASURES],
         games_played(*spec.GAMES_COLUMNS.values()).alias("games"),
+        *keep,
+    )
+
+
+def _with_identities(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.explode("_identities").alias("_identity")).select(
+        "*", F.col("_identity.name").alias("name"), F.col("_identity.school").alias("school")
     )
 
 
@@ -411,12 +471,10 @@ def player_seasons(clean_lines: DataFrame) -> DataFrame:
     """The wide player-season table, once per name and school used that season.
 
     A player with two names or two schools in a season gets the full season
-    values on each row.
+    values on each row. Names and schools come from clean lines of every
+    category, so the table stays partitioned by player-season throughout.
     """
-    identities = player_identities(clean_lines)
-    return season_rows(clean_lines).join(identities, PLAYER_SEASON, "inner").select(
-        *PLAYER_SEASONS_COLUMNS
-    )
+    return _with_identities(season_rows(clean_lines, identities=True)).select(*PLAYER_SEASONS_COLUMNS)
 
 
 def player_games(clean_lines: DataFrame) -> DataFrame:
@@ -426,11 +484,10 @@ def player_games(clean_lines: DataFrame) -> DataFrame:
 
 def attach_identity(clean_lines: DataFrame) -> DataFrame:
     """Games played labelled with every name and school of the player-season."""
-    return (
-        player_games(clean_lines)
-        .join(player_identities(clean_lines), PLAYER_SEASON, "inner")
-        .select("season", "player_id", "name", "school", "games")
+    games = season_rows(clean_lines, identities=True).groupBy(*PLAYER_SEASON).agg(
+        F.max("games").alias("games"), F.first("_identities").alias("_identities")
     )
+    return _with_identities(games).select("season", "player_id", "name", "school", "games")
 
 
 def category_stats(clean_lines: DataFrame, category: str, team_level: bool,
