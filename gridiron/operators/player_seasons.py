@@ -29,6 +29,7 @@ from gridiron import spec
 from gridiron.functions import attempted, games_played, made, stat_value, zero_if_null
 from gridiron.operators.lines import (
     LINE_CTES,
+    player_identities,
     cast_stat_values,
     is_used,
 )
@@ -147,8 +148,9 @@ def sum_team_denominators(
 def stat_type_totals(clean_lines: DataFrame, categories: Iterable[str] | None = None) -> DataFrame:
     """Per player-season, category and stat type: line count, value sum and C/ATT halves.
 
-    The one pass over the lines that every player-season table starts from.
-    Map-side partial aggregation runs before the shuffle.
+    The pass over the lines that every player-season table starts from; map-side
+    partial aggregation runs before the shuffle, so a hot player id costs one
+    partial row per task.
     """
     cats = _categories(categories)
     is_made_attempted = (F.col("category") == F.lit(spec.PASSING)) & (
@@ -170,128 +172,129 @@ def _denominator_columns(categories: Iterable[str]) -> list[str]:
     return [d for c in categories if c in spec.DENOMINATORS for d in spec.DENOMINATORS[c]]
 
 
-def season_groups(clean_lines: DataFrame, categories: Iterable[str] | None = None,
-                  identities: bool = False) -> DataFrame:
-    """One row per player-season with everything its wide rows are made from.
+def _measure_sum(category: str, stat_type: str, name: str) -> Column:
+    matches = (F.col("category") == F.lit(category)) & (F.col("stat_type") == F.lit(stat_type))
+    return zero_if_null(F.sum(F.when(matches, F.col("total"))), column_type(name)).alias(name)
 
-    Three inputs meet in one shuffle on (season, player_id): the stat-type
-    totals, the denominators (team totals summed over the player's distinct
-    team-games per category) and, with `identities`, the distinct (name,
-    school) pairs of the player's clean lines. Each is first reduced by a
-    partially aggregated grouping of its own, so a hot player id costs one
-    partial row per task. A group then holds at most one entry per stat type,
-    one sum per denominator and its distinct (name, school) pairs: bounded by
-    the vocabulary and the schools, never by the number of lines.
+
+def split_rows(totals: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """One row per player-season, category and line count.
+
+    A measure is its stat type's total where that type's count equals the
+    row's count, else 0; the row's count is the category's games column.
+    The C/ATT halves are summed on the passing groups they fall in; `counted`
+    is the number of other stat types in the group, so a group made only of
+    C/ATT lines is not a row of its own.
     """
-    cats = _categories(categories)
-    den_cols = _denominator_columns(cats)
-    parts = [
-        stat_type_totals(clean_lines, cats).select(
-            *PLAYER_SEASON, F.lit("type").alias("kind"), "category", "stat_type",
-            "lines", "total", "made", "attempted",
-        )
-    ]
-    den_cats = [c for c in cats if c in spec.DENOMINATORS]
-    if den_cats:
-        names = [d.removeprefix("team_") for d in den_cols]
-        totals = sum_team_measures(clean_lines, names, prefix="team_")
-        dens = (
-            team_game_appearances(clean_lines, den_cats)
-            .join(totals, TEAM_GAME, "inner")
-            .groupBy(*PLAYER_SEASON, "category")
-            .agg(*[F.sum(d).alias(d) for d in den_cols])
-        )
-        parts.append(dens.select(*PLAYER_SEASON, F.lit("den").alias("kind"), "category", *den_cols))
-    if identities:
-        names = clean_lines.select(*PLAYER_SEASON, "name", "school").distinct()
-        parts.append(names.select(*PLAYER_SEASON, F.lit("identity").alias("kind"), "name", "school"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p, allowMissingColumns=True)
-
-    kind = F.col("kind")
     is_made_attempted = (F.col("category") == F.lit(spec.PASSING)) & (
         F.col("stat_type") == F.lit(spec.MADE_ATTEMPTED)
     )
-    is_type = kind == F.lit("type")
-    aggs = [
-        F.collect_list(
-            F.when(is_type & ~is_made_attempted, F.struct("category", "stat_type", "lines", "total"))
-        ).alias("_types")
+    measure_aggs = [
+        _measure_sum(c, stat_type, name) for c in categories for stat_type, name in spec.PLAYER_MEASURES[c].items()
     ]
-    if spec.PASSING in cats:
-        aggs += [
-            F.sum(F.when(is_type & is_made_attempted, F.col("made"))).alias("_completions"),
-            F.sum(F.when(is_type & is_made_attempted, F.col("attempted"))).alias("_attempts"),
-        ]
-    for c in den_cats:
-        in_c = (kind == F.lit("den")) & (F.col("category") == F.lit(c))
-        aggs += [F.sum(F.when(in_c, F.col(d))).alias(f"_{d}") for d in spec.DENOMINATORS[c]]
-    if identities:
-        aggs.append(
-            F.collect_set(F.when(kind == F.lit("identity"), F.struct("name", "school"))).alias("_identities")
-        )
-    return union.groupBy(*PLAYER_SEASON).agg(*aggs).where(F.size("_types") > 0)
+    return totals.groupBy(*PLAYER_SEASON, "category", F.col("lines").alias("n")).agg(
+        F.count(F.when(~is_made_attempted, F.lit(1))).alias("counted"),
+        F.sum("made").alias("made"),
+        F.sum("attempted").alias("attempted"),
+        *measure_aggs,
+    )
+
+
+def denominators(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Per player-season and category: team totals over the player's distinct team-games.
+
+    The appearances are deduplicated with partial aggregation before the
+    join, so the join sees one row per player, category and team-game rather
+    than every line.
+    """
+    den_cols = _denominator_columns(categories)
+    names = [d.removeprefix("team_") for d in den_cols]
+    team_totals = sum_team_measures(clean_lines, names, prefix="team_")
+    return (
+        team_game_appearances(clean_lines, [c for c in categories if c in spec.DENOMINATORS])
+        .join(team_totals, TEAM_GAME, "inner")
+        .groupBy(*PLAYER_SEASON, "category")
+        .agg(*[F.sum(d).alias(d) for d in den_cols])
+    )
 
 
-def _rows_of_category(category: str) -> Column:
-    """A player-season's rows of one category: one per distinct line count.
+def _entries(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The reduced inputs of a player-season, as rows of one shape.
 
-    Each measure is its stat type's total where that type's count equals the
-    row's count, else 0.
+    Split rows (with their C/ATT sums) and, for categories with team
+    denominators, one denominator row per category. Both come from
+    code-generated hash aggregations.
     """
-    of_category = F.filter("_types", lambda t: t["category"] == F.lit(category))
-    counts = F.array_distinct(F.transform(of_category, lambda t: t["lines"]))
+    totals = stat_type_totals(clean_lines, categories)
+    entries = split_rows(totals, categories)
+    den_cats = [c for c in categories if c in spec.DENOMINATORS]
+    if den_cats:
+        entries = entries.unionByName(denominators(clean_lines, den_cats), allowMissingColumns=True)
+    return entries
 
-    def row(n: Column) -> Column:
-        fields = []
-        if category in spec.GAMES_COLUMNS:
-            fields.append(n.alias(spec.GAMES_COLUMNS[category]))
-        for stat_type, name in spec.PLAYER_MEASURES[category].items():
-            matching = F.filter(
-                of_category, lambda t: (t["stat_type"] == F.lit(stat_type)) & (t["lines"] == n)
-            )
-            total = F.aggregate(matching, F.lit(0.0), lambda acc, t: acc + t["total"])
-            fields.append(total.cast(column_type(name)).alias(name))
-        return F.struct(*fields)
 
-    return F.transform(counts, row)
+def _zero_when_absent(present: Column, value: Column, dtype: str) -> Column:
+    return F.when(present, zero_if_null(value, dtype)).otherwise(F.lit(0).cast(dtype))
 
 
-def pair_category_rows(groups: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Every combination of one row per category for each player-season group.
+def pair_category_rows(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Every combination of one row per category for each player-season.
 
     A category the player-season lacks contributes one row of zeros, as do its
-    denominators and, for passing, its completions and attempts. The groups are
-    already partitioned by player-season, so expanding them needs no shuffle;
-    each category has at most one row per distinct line count.
+    denominators and, for passing, its completions and attempts. The reduced
+    entries meet in one grouping by player-season that lists them; a list
+    holds at most one row per category and distinct line count plus one
+    denominator row per category, so it is bounded by the stat types. Each
+    category's rows are then picked from the list and the combinations are
+    expanded with explode_outer, replacing a chain of full outer joins that
+    would each reshuffle.
     """
-    out = groups
+    entries = _entries(clean_lines, categories)
+    den_cats = [c for c in categories if c in spec.DENOMINATORS]
+    den_cols = _denominator_columns(den_cats)
+    fields = [c for c in entries.columns if c not in PLAYER_SEASON]
+    grouped = entries.groupBy(*PLAYER_SEASON).agg(F.collect_list(F.struct(*fields)).alias("_entries"))
+
+    def of(category: str, rows: bool) -> Column:
+        if rows:
+            return F.filter("_entries", lambda e: (e["category"] == F.lit(category)) & (e["counted"] > 0))
+        return F.filter("_entries", lambda e: (e["category"] == F.lit(category)) & e["counted"].isNull())
+
+    picked = [F.col(PLAYER_SEASON[0]), F.col(PLAYER_SEASON[1])]
+    for c in categories:
+        picked.append(of(c, True).alias(f"_{c}"))
+    if spec.PASSING in categories:
+        passing = F.filter("_entries", lambda e: e["category"] == F.lit(spec.PASSING))
+        picked.append(F.aggregate(passing, F.lit(0).cast("long"),
+                                  lambda acc, e: acc + F.coalesce(e["made"], F.lit(0).cast("long"))).alias("_completions"))
+        picked.append(F.aggregate(passing, F.lit(0).cast("long"),
+                                  lambda acc, e: acc + F.coalesce(e["attempted"], F.lit(0).cast("long"))).alias("_attempts"))
+    for c in den_cats:
+        den = F.try_element_at(of(c, False), F.lit(1))
+        picked += [den[d].alias(f"_{d}") for d in spec.DENOMINATORS[c]]
+    out = grouped.select(*picked)
+    has_rows = F.lit(0)
+    for c in categories:
+        has_rows = has_rows + F.size(f"_{c}")
+    out = out.where(has_rows > 0)
     for c in categories:
-        out = out.select("*", F.explode_outer(_rows_of_category(c)).alias(f"_{c}_row"))
+        out = out.select("*", F.explode_outer(f"_{c}").alias(f"_{c}_row")).drop(f"_{c}")
 
     def value(c: str, name: str) -> Column:
-        present = F.col(f"_{c}_row").isNotNull()
         dtype = column_type(name)
-        if name in ("completions", "attempts"):
-            source = F.col(f"_{name}")
-        elif name in spec.DENOMINATORS.get(c, ()):
-            source = F.col(f"_{name}")
-        else:
-            return zero_if_null(F.col(f"_{c}_row.{name}"), dtype).alias(name)
-        return F.when(present, zero_if_null(source, dtype)).otherwise(F.lit(0).cast(dtype)).alias(name)
-
-    keep = ["_identities"] if "_identities" in groups.columns else []
-    return out.select(
-        *PLAYER_SEASON,
-        *[value(c, name) for c in categories for name in CATEGORY_COLUMNS[c]],
-        *keep,
-    )
+        present = F.col(f"_{c}_row").isNotNull()
+        if name in ("completions", "attempts") or name in den_cols:
+            return _zero_when_absent(present, F.col(f"_{name}"), dtype).alias(name)
+        if name == spec.GAMES_COLUMNS.get(c):
+            return zero_if_null(F.col(f"_{c}_row.n"), dtype).alias(name)
+        return zero_if_null(F.col(f"_{c}_row.{name}"), dtype).alias(name)
+
+    return out.select(*PLAYER_SEASON, *[value(c, name) for c in categories for name in CATEGORY_COLUMNS[c]])
 
 
 def category_rows(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The rows of the given categories, combined per player-season."""
-    return pair_category_rows(season_groups(clean_lines, categories), categories)
+    return pair_category_rows(clean_lines, categories)
 
 
 def _single_category(clean_lines: DataFrame, category: str, columns: Sequence[str]) -> DataFrame:
@@ -375,9 +378,9 @@ MERGE_ORDER = (
 )
 
 
-def merged_category_rows(clean_lines: DataFrame, identities: bool = False) -> DataFrame:
+def merged_category_rows(clean_lines: DataFrame) -> DataFrame:
     """Every category side by side, with every column, before truncation."""
-    return pair_category_rows(season_groups(clean_lines, MERGE_ORDER, identities), MERGE_ORDER)
+    return pair_category_rows(clean_lines, MERGE_ORDER)
 
 
 MERGE_CATEGORIES_COLUMNS = (
@@ -444,26 +447,18 @@ PLAYER_SEASON_MEASURES = (
 PLAYER_SEASONS_COLUMNS = ("player_id", "season", "name", "school", *PLAYER_SEASON_MEASURES, "games")
 
 
-def season_rows(clean_lines: DataFrame, identities: bool = False) -> DataFrame:
+def season_rows(clean_lines: DataFrame) -> DataFrame:
     """Merged rows with every measure truncated toward zero and games played.
 
     Truncation follows the season sum (2.5 sacks become 2), never a line.
     games is the largest of the five line counts; returns and fumbles never
     count, so a player with only those has 0.
     """
-    merged = merged_category_rows(clean_lines, identities)
-    keep = ["_identities"] if identities else []
+    merged = merged_category_rows(clean_lines)
     return merged.select(
         *PLAYER_SEASON,
         *[F.col(m).cast("long").alias(m) for m in PLAYER_SEASON_MEASURES],
         games_played(*spec.GAMES_COLUMNS.values()).alias("games"),
-        *keep,
-    )
-
-
-def _with_identities(rows: DataFrame) -> DataFrame:
-    return rows.select("*", F.explode("_identities").alias("_identity")).select(
-        "*", F.col("_identity.name").alias("name"), F.col("_identity.school").alias("school")
     )
 
 
@@ -471,10 +466,11 @@ def player_seasons(clean_lines: DataFrame) -> DataFrame:
     """The wide player-season table, once per name and school used that season.
 
     A player with two names or two schools in a season gets the full season
-    values on each row. Names and schools come from clean lines of every
-    category, so the table stays partitioned by player-season throughout.
+    values on each row. The rows stay partitioned by player-season, so only
+    the distinct identities are shuffled to meet them.
     """
-    return _with_identities(season_rows(clean_lines, identities=True)).select(*PLAYER_SEASONS_COLUMNS)
+    identities = player_identities(clean_lines)
+    return season_rows(clean_lines).join(identities, PLAYER_SEASON, "inner").select(*PLAYER_SEASONS_COLUMNS)
 
 
 def player_games(clean_lines: DataFrame) -> DataFrame:
@@ -484,10 +480,11 @@ def player_games(clean_lines: DataFrame) -> DataFrame:
 
 def attach_identity(clean_lines: DataFrame) -> DataFrame:
     """Games played labelled with every name and school of the player-season."""
-    games = season_rows(clean_lines, identities=True).groupBy(*PLAYER_SEASON).agg(
-        F.max("games").alias("games"), F.first("_identities").alias("_identities")
+    return (
+        player_games(clean_lines)
+        .join(player_identities(clean_lines), PLAYER_SEASON, "inner")
+        .select("season", "player_id", "name", "school", "games")
     )
-    return _with_identities(games).select("season", "player_id", "name", "school", "games")
 
 
 def category_stats(clean_lines: DataFrame, category: str, team_level: bool,
