@@ -79,17 +79,21 @@ def receiver_season_maxima(skill_mart: DataFrame) -> DataFrame:
     )
 
 
+def _peaks_of(maxima: DataFrame, receptions_above: int) -> DataFrame:
+    no_nan = F.lit(True)
+    for c in SHARES:
+        no_nan = no_nan & ~F.isnan(F.col(c))
+    cols = (*PLAYER_NAME, *PEAK_MEASURES, *SHARES)
+    kept = maxima.where((F.col("receptions") > F.lit(receptions_above)) & no_nan).dropna(subset=list(cols))
+    return kept.select(*[F.col(c).alias(f"{c}_max") for c in cols])
+
+
 def season_peaks(skill_mart: DataFrame, receptions_above: int = spec.PEAK_RECEPTIONS_ABOVE) -> DataFrame:
     """Peaks of players with a season above `receptions_above` receptions, suffixed _max.
 
     Rows with NaN in any column are dropped; infinities stay.
     """
-    maxima = receiver_season_maxima(skill_mart).where(F.col("receptions") > F.lit(receptions_above))
-    no_nan = F.lit(True)
-    for c in SHARES:
-        no_nan = no_nan & ~F.isnan(F.col(c))
-    cols = (*PLAYER_NAME, *PEAK_MEASURES, *SHARES)
-    return maxima.where(no_nan).dropna().select(*[F.col(c).alias(f"{c}_max") for c in cols])
+    return _peaks_of(receiver_season_maxima(skill_mart), receptions_above)
 
 
 def last_season(skill_mart: DataFrame) -> DataFrame:
@@ -97,20 +101,23 @@ def last_season(skill_mart: DataFrame) -> DataFrame:
     return skill_mart.groupBy(*PLAYER_NAME).agg(F.max("season").alias("last_season"))
 
 
-def _career_group(skill_mart: DataFrame) -> DataFrame:
-    """Career sums of every skill measure and the last season, per (player_id, name).
+def _career_sums(skill_mart: DataFrame) -> list:
+    return [F.max("season").alias("last_season"), *[F.sum(m).cast("long").alias(m) for m in SKILL_MEASURES]]
+
+
+def career_sums(skill_mart: DataFrame) -> DataFrame:
+    """Career totals per (player_id, name) with the last season played; no filter.
 
     A season under two schools counts twice.
     """
-    return skill_mart.groupBy(*PLAYER_NAME).agg(
-        F.max("season").alias("last_season"),
-        *[F.sum(m).cast("long").alias(m) for m in SKILL_MEASURES],
-    )
+    careers = skill_mart.groupBy(*PLAYER_NAME).agg(*_career_sums(skill_mart))
+    return careers.select(*PLAYER_NAME, "last_season", *CAREER_SUMS_COLUMNS)
 
 
-def career_sums(skill_mart: DataFrame) -> DataFrame:
-    """Career totals per (player_id, name) with the last season played; no filter."""
-    return _career_group(skill_mart).select(*PLAYER_NAME, "last_season", *CAREER_SUMS_COLUMNS)
+def _careers_of(sums: DataFrame, last_season_after: int) -> DataFrame:
+    careers = with_shares(sums.where(F.col("last_season") > F.lit(last_season_after)))
+    cols = ("player_id", *CAREER_MEASURES, *SHARES)
+    return careers.select(*[F.col(c).alias(f"{c}_career") for c in cols])
 
 
 def career_totals(skill_mart: DataFrame, last_season_after: int = spec.CAREER_LAST_SEASON_AFTER) -> DataFrame:
@@ -119,17 +126,29 @@ def career_totals(skill_mart: DataFrame, last_season_after: int = spec.CAREER_LA
     Columns are suffixed _career; the name, last season and team sums are
     dropped, so a player with k names gives k rows with the same id.
     """
-    careers = with_shares(
-        _career_group(skill_mart).where(F.col("last_season") > F.lit(last_season_after))
-    )
-    cols = ("player_id", *CAREER_MEASURES, *SHARES)
-    return careers.select(*[F.col(c).alias(f"{c}_career") for c in cols])
+    return _careers_of(skill_mart.groupBy(*PLAYER_NAME).agg(*_career_sums(skill_mart)), last_season_after)
 
 
 def receiver_profile(skill_mart: DataFrame) -> DataFrame:
-    """Season peaks beside career totals, matched on the player id alone."""
-    peaks = season_peaks(skill_mart)
-    careers = career_totals(skill_mart)
+    """Season peaks beside career totals, matched on the player id alone.
+
+    Peaks and career sums come from one grouping of the skill mart by
+    (player_id, name), so the mart is aggregated once for both sides.
+    """
+    per_name = (
+        with_shares(skill_mart)
+        .groupBy(*PLAYER_NAME)
+        .agg(
+            *[F.max(c).alias(c) for c in (*PEAK_MEASURES, *SHARES)],
+            *[F.sum(m).cast("long").alias(f"_sum_{m}") for m in SKILL_MEASURES],
+            F.max("season").alias("last_season"),
+        )
+    )
+    peaks = _peaks_of(per_name.select(*PLAYER_NAME, *PEAK_MEASURES, *SHARES), spec.PEAK_RECEPTIONS_ABOVE)
+    sums = per_name.select(
+        *PLAYER_NAME, "last_season", *[F.col(f"_sum_{m}").alias(m) for m in SKILL_MEASURES]
+    )
+    careers = _careers_of(sums, spec.CAREER_LAST_SEASON_AFTER)
     joined = peaks.join(careers, peaks["player_id_max"] == careers["player_id_career"], "inner")
     return joined.drop("player_id_career")
 

@@ -90,11 +90,13 @@ def latest_fetches(payloads: DataFrame) -> DataFrame:
 
     The latest fetch time is found per week with a tiny aggregate and joined
     back, rather than with a window, so a week with an outsized payload is
-    never gathered into one task.
+    never gathered into one task. The aggregate has one row per week, bounded
+    by seasons times weeks per season, so it is broadcast and the nested
+    payload rows are never shuffled.
     """
     with_teams = payloads.where(F.col("teams").isNotNull())
     latest = with_teams.groupBy(*WEEK).agg(F.max("fetched_at").alias("fetched_at"))
-    return with_teams.join(latest, [*WEEK, "fetched_at"], "left_semi")
+    return with_teams.join(F.broadcast(latest), [*WEEK, "fetched_at"], "left_semi")
 
 
 def payload_lines(payloads: DataFrame) -> DataFrame:
