@@ -116,6 +116,37 @@ def load_player_ages(ages: DataFrame) -> DataFrame:
     )
 
 
+def read_json_feed(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+    """A fetched feed (schedules, ratings or rosters) landed as JSON.
+
+    Files land under partition folders: schedules as season=S/season_type=T/,
+    ratings as season=S/ and rosters as season=S/school=X/. Each line holds a
+    record or an array of records; pass `multi_line` for files that are one
+    pretty-printed document each. The declared schema types the records and
+    the partition columns alike, and the columns come back in the table's
+    own order.
+    """
+    schema = schemas.BY_TABLE[name]
+    return spark.read.schema(schema).option("multiLine", multi_line).json(path).select(*schema.fieldNames())
+
+
+def write_json_feed(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Land a feed as JSON under its partition folders, replacing the partitions it carries."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .json(path)
+    )
+
+
+FEED_PARTITIONS = {
+    "schedules": ("season", "season_type"),
+    "ratings": ("season",),
+    "rosters": ("season", "school"),
+}
+
+
 def read_box_score_json(spark: SparkSession, path: str) -> DataFrame:
     """Raw weekly payloads landed as JSON arrays of games.
 

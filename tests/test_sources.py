@@ -112,3 +112,15 @@ def test_season_partitions_prune_and_round_trip(spark, scratch_dir):
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan and "2007" in plan
     assert tables.read_stat_lines(spark, path, [1999]).count() == 0
+
+
+def test_json_feeds_round_trip(spark, scratch_dir):
+    from tests.conftest import data_dir
+
+    for name, partitions in tables.FEED_PARTITIONS.items():
+        source = tables.read_table(spark, data_dir("odd"), name)
+        path = os.path.join(scratch_dir, name)
+        tables.write_json_feed(source, path, partitions)
+        back = tables.read_json_feed(spark, path, name)
+        assert back.columns == source.columns
+        assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0, name
