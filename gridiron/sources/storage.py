@@ -13,6 +13,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from gridiron import __version__
+
 WAREHOUSE_CONF = "spark.gridiron.warehouse"
 
 
@@ -45,6 +47,11 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A folder for one job's tables over one source, stable across reruns."""
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    """A folder for one job's tables over one source, stable across reruns.
+
+    The package version is part of the key, so tables written by an earlier
+    version are never taken for this version's state.
+    """
+    key = f"{source.rstrip('/')}|{__version__}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/{job}/{digest}"
