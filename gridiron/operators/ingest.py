@@ -94,8 +94,11 @@ def latest_fetches(payloads: DataFrame) -> DataFrame:
     by seasons times weeks per season, so it is broadcast and the nested
     payload rows are never shuffled.
     """
+    # Testing one leaf of the nested payload for presence lets the scan behind
+    # the aggregate read that leaf alone instead of every athlete entry.
+    has_teams = F.col("teams.school").isNotNull()
+    latest = payloads.where(has_teams).groupBy(*WEEK).agg(F.max("fetched_at").alias("fetched_at"))
     with_teams = payloads.where(F.col("teams").isNotNull())
-    latest = with_teams.groupBy(*WEEK).agg(F.max("fetched_at").alias("fetched_at"))
     return with_teams.join(F.broadcast(latest), [*WEEK, "fetched_at"], "left_semi")
 
 
