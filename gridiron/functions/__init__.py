@@ -8,6 +8,8 @@ from gridiron.functions.values import (
     ieee_divide,
     integer_value,
     made,
+    sql_string,
+    sql_strings,
     stat_value,
     zero_if_null,
 )
@@ -20,6 +22,8 @@ __all__ = [
     "ieee_divide",
     "integer_value",
     "made",
+    "sql_string",
+    "sql_strings",
     "stat_value",
     "zero_if_null",
 ]

@@ -78,5 +78,14 @@ def games_played(*games_columns: str | Column) -> Column:
     return F.greatest(*[_col(c) for c in games_columns])
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for `value`."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_strings(values) -> str:
+    return ", ".join(sql_string(v) for v in values)
+
+
 def zero_if_null(value: Column, dtype: str) -> Column:
     return F.coalesce(value.cast(dtype), F.lit(0).cast(dtype))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.functions import attempted, made, stat_value
+from gridiron.functions import attempted, made, sql_string, sql_strings, stat_value
 
 
 def is_clean() -> Column:
@@ -22,14 +22,12 @@ def is_clean() -> Column:
     form count); null names and null values are kept. Postseason weeks from
     the third on are excluded.
     """
-    name = F.col("name")
-    stat = F.col("stat")
-    keep_name = name.isNull() | ~name.isin(*spec.PLACEHOLDER_NAMES)
-    keep_stat = stat.isNull() | (stat != F.lit(spec.MISSING_STAT))
-    excluded_week = (F.col("season_type") == F.lit("postseason")) & (
-        F.col("week") >= F.lit(spec.FIRST_EXCLUDED_POSTSEASON_WEEK)
+    return F.expr(
+        f"(name IS NULL OR name NOT IN ({sql_strings(spec.PLACEHOLDER_NAMES)}))"
+        f" AND (stat IS NULL OR stat <> {sql_string(spec.MISSING_STAT)})"
+        f" AND NOT coalesce(season_type = 'postseason'"
+        f" AND week >= {spec.FIRST_EXCLUDED_POSTSEASON_WEEK}, false)"
     )
-    return keep_name & keep_stat & ~F.coalesce(excluded_week, F.lit(False))
 
 
 def clean_stat_lines(lines: DataFrame) -> DataFrame:
@@ -43,17 +41,17 @@ def clean_stat_lines(lines: DataFrame) -> DataFrame:
 def is_used(categories: Iterable[str] | None = None, *, with_made_attempted: bool = True) -> Column:
     """True for a line of one of `categories` whose stat type the tables use."""
     cats = spec.CATEGORIES if categories is None else tuple(categories)
-    cond = F.lit(False)
+    terms = []
     for cat in cats:
         spec.check_category(cat)
         types = spec.USED_STAT_TYPES[cat]
         if types is not None and not with_made_attempted:
             types = spec.row_stat_types(cat)
-        this = F.col("category") == F.lit(cat)
+        term = f"category = {sql_string(cat)}"
         if types is not None:
-            this = this & F.col("stat_type").isin(*types)
-        cond = cond | this
-    return cond
+            term += f" AND stat_type IN ({sql_strings(types)})"
+        terms.append(f"({term})")
+    return F.expr(" OR ".join(terms) if terms else "false")
 
 
 def filter_category(clean_lines: DataFrame, category: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.functions import attempted, games_played, made, stat_value, zero_if_null
+from gridiron.functions import attempted, made, sql_string, stat_value, zero_if_null
 from gridiron.operators.lines import (
     LINE_CTES,
     player_identities,
@@ -173,8 +173,9 @@ def _denominator_columns(categories: Iterable[str]) -> list[str]:
 
 
 def _measure_sum(category: str, stat_type: str, name: str) -> Column:
-    matches = (F.col("category") == F.lit(category)) & (F.col("stat_type") == F.lit(stat_type))
-    return zero_if_null(F.sum(F.when(matches, F.col("total"))), column_type(name)).alias(name)
+    dtype = column_type(name).upper()
+    matches = f"category = {sql_string(category)} AND stat_type = {sql_string(stat_type)}"
+    return F.expr(f"CAST(coalesce(sum(CASE WHEN {matches} THEN total END), 0) AS {dtype}) AS {name}")
 
 
 def split_rows(totals: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -233,10 +234,6 @@ def _entries(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     return entries
 
 
-def _zero_when_absent(present: Column, value: Column, dtype: str) -> Column:
-    return F.when(present, zero_if_null(value, dtype)).otherwise(F.lit(0).cast(dtype))
-
-
 def pair_category_rows(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Every combination of one row per category for each player-season.
 
@@ -255,39 +252,32 @@ def pair_category_rows(clean_lines: DataFrame, categories: Sequence[str]) -> Dat
     fields = [c for c in entries.columns if c not in PLAYER_SEASON]
     grouped = entries.groupBy(*PLAYER_SEASON).agg(F.collect_list(F.struct(*fields)).alias("_entries"))
 
-    def of(category: str, rows: bool) -> Column:
-        if rows:
-            return F.filter("_entries", lambda e: (e["category"] == F.lit(category)) & (e["counted"] > 0))
-        return F.filter("_entries", lambda e: (e["category"] == F.lit(category)) & e["counted"].isNull())
+    def of(category: str, rows: bool) -> str:
+        kind = "e.counted > 0" if rows else "e.counted IS NULL"
+        return f"filter(_entries, e -> e.category = {sql_string(category)} AND {kind})"
 
-    picked = [F.col(PLAYER_SEASON[0]), F.col(PLAYER_SEASON[1])]
-    for c in categories:
-        picked.append(of(c, True).alias(f"_{c}"))
+    picked = [*PLAYER_SEASON, *[F.expr(f"{of(c, True)} AS _{c}") for c in categories]]
     if spec.PASSING in categories:
-        passing = F.filter("_entries", lambda e: e["category"] == F.lit(spec.PASSING))
-        picked.append(F.aggregate(passing, F.lit(0).cast("long"),
-                                  lambda acc, e: acc + F.coalesce(e["made"], F.lit(0).cast("long"))).alias("_completions"))
-        picked.append(F.aggregate(passing, F.lit(0).cast("long"),
-                                  lambda acc, e: acc + F.coalesce(e["attempted"], F.lit(0).cast("long"))).alias("_attempts"))
-    for c in den_cats:
-        den = F.try_element_at(of(c, False), F.lit(1))
-        picked += [den[d].alias(f"_{d}") for d in spec.DENOMINATORS[c]]
-    out = grouped.select(*picked)
-    has_rows = F.lit(0)
-    for c in categories:
-        has_rows = has_rows + F.size(f"_{c}")
-    out = out.where(has_rows > 0)
+        passing = f"filter(_entries, e -> e.category = {sql_string(spec.PASSING)})"
+        for part, alias in (("made", "_completions"), ("attempted", "_attempts")):
+            picked.append(F.expr(f"aggregate({passing}, 0L, (acc, e) -> acc + coalesce(e.{part}, 0L)) AS {alias}"))
+    picked += [F.expr(f"try_element_at({of(c, False)}, 1) AS _den_{c}") for c in den_cats]
+    has_rows = " + ".join(f"size(_{c})" for c in categories)
+    out = grouped.select(*picked).where(F.expr(f"{has_rows} > 0"))
     for c in categories:
-        out = out.select("*", F.explode_outer(f"_{c}").alias(f"_{c}_row")).drop(f"_{c}")
+        out = out.select("*", F.explode_outer(f"_{c}").alias(f"_{c}_row"))
 
     def value(c: str, name: str) -> Column:
-        dtype = column_type(name)
-        present = F.col(f"_{c}_row").isNotNull()
-        if name in ("completions", "attempts") or name in den_cols:
-            return _zero_when_absent(present, F.col(f"_{name}"), dtype).alias(name)
-        if name == spec.GAMES_COLUMNS.get(c):
-            return zero_if_null(F.col(f"_{c}_row.n"), dtype).alias(name)
-        return zero_if_null(F.col(f"_{c}_row.{name}"), dtype).alias(name)
+        dtype = column_type(name).upper()
+        present = f"_{c}_row IS NOT NULL"
+        if name in ("completions", "attempts"):
+            source = f"_{name}"
+        elif name in den_cols:
+            source = f"_den_{c}.{name}"
+        else:
+            field = "n" if name == spec.GAMES_COLUMNS.get(c) else name
+            return F.expr(f"CAST(coalesce(_{c}_row.{field}, 0) AS {dtype}) AS {name}")
+        return F.expr(f"CAST(CASE WHEN {present} THEN coalesce({source}, 0) ELSE 0 END AS {dtype}) AS {name}")
 
     return out.select(*PLAYER_SEASON, *[value(c, name) for c in categories for name in CATEGORY_COLUMNS[c]])
 
@@ -455,10 +445,10 @@ def season_rows(clean_lines: DataFrame) -> DataFrame:
     count, so a player with only those has 0.
     """
     merged = merged_category_rows(clean_lines)
-    return merged.select(
+    return merged.selectExpr(
         *PLAYER_SEASON,
-        *[F.col(m).cast("long").alias(m) for m in PLAYER_SEASON_MEASURES],
-        games_played(*spec.GAMES_COLUMNS.values()).alias("games"),
+        *[f"CAST({m} AS BIGINT) AS {m}" for m in PLAYER_SEASON_MEASURES],
+        f"greatest({', '.join(spec.GAMES_COLUMNS.values())}) AS games",
     )
 
 

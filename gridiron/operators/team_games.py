@@ -15,25 +15,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.functions import attempted, decimal_value, integer_value, made, zero_if_null
+from gridiron.functions import integer_value, sql_string, zero_if_null
 from gridiron.operators.lines import CLEAN_LINES_CTE, LINE_CTES, cast_stat_values, is_used
 
 TEAM_GAME = list(spec.TEAM_GAME)
 
 
-def _measure_value(m: spec.TeamMeasure) -> Column:
+def _measure_value(m: spec.TeamMeasure) -> str:
     if m.part == "made":
-        return made()
+        return "CAST(split_part(stat, '/', 1) AS BIGINT)"
     if m.part == "attempted":
-        return attempted()
-    return decimal_value() if m.is_decimal else integer_value()
+        return "CAST(split_part(stat, '/', 2) AS BIGINT)"
+    return "CAST(stat AS DOUBLE)" if m.is_decimal else "CAST(stat AS BIGINT)"
 
 
 def _measure_sum(m: spec.TeamMeasure, alias: str) -> Column:
-    """Sum of one measure over a group's lines; 0 when no line matches."""
-    matches = (F.col("category") == F.lit(m.category)) & (F.col("stat_type") == F.lit(m.stat_type))
-    dtype = "double" if m.is_decimal else "long"
-    return zero_if_null(F.sum(F.when(matches, _measure_value(m))), dtype).alias(alias)
+    """Sum of one measure over a group's lines; 0 when no line matches.
+
+    The value is cast only inside the branch for its own category and type.
+    """
+    dtype = "DOUBLE" if m.is_decimal else "BIGINT"
+    matches = f"category = {sql_string(m.category)} AND stat_type = {sql_string(m.stat_type)}"
+    return F.expr(
+        f"CAST(coalesce(sum(CASE WHEN {matches} THEN {_measure_value(m)} END), 0) AS {dtype}) AS {alias}"
+    )
 
 
 def _measures(names: Iterable[str]) -> list[spec.TeamMeasure]:
