@@ -46,3 +46,19 @@ def test_team_totals_equal_sum_of_players(spark):
     team = team_games.team_game_receiving(clean).groupBy().sum("receptions").first()[0]
     players = ps.player_season_receiving(clean).groupBy().sum("receptions").first()[0]
     assert team == players > 0
+
+
+def test_category_stats_pivots_match_the_category_tables(spark):
+    clean = line_ops.clean_stat_lines(tables.stat_lines(spark, data_dir("odd")))
+    team = ps.category_stats(clean, "defensive", team_level=True)
+    defense = team_games.team_game_defense(clean).where("def_tot <> 0 OR def_pd <> 0 OR def_sacks <> 0")
+    joined = team.join(defense, ["season", "game_id", "school"])
+    assert joined.where("SACKS <> def_sacks OR TOT <> def_tot OR `QB HUR` <> def_qb_hur").count() == 0
+    assert joined.count() == defense.count() > 0
+
+    players = ps.category_stats(clean, "fumbles", team_level=False)
+    totals = ps.sum_count_by_player_season(clean, ["fumbles"])
+    for stat_type in ("FUM", "LOST", "REC"):
+        pivoted = players.groupBy().sum(stat_type).first()[0]
+        summed = totals.where(f"stat_type = '{stat_type}'").groupBy().sum("total").first()[0]
+        assert pivoted == summed, stat_type
