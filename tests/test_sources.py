@@ -124,3 +124,20 @@ def test_json_feeds_round_trip(spark, scratch_dir):
         back = tables.read_json_feed(spark, path, name)
         assert back.columns == source.columns
         assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0, name
+
+
+def test_flattening_undoes_nesting(spark):
+    lines = golden.lines(spark).withColumn("athlete_id", F.col("player_id").cast("string"))
+    athletes = lines.groupBy("game_id", "season", "season_type", "week", "loaded_at", "school", "category", "stat_type").agg(
+        F.collect_list(F.struct(F.col("athlete_id").alias("id"), "name", "stat")).alias("athletes"))
+    types = athletes.groupBy("game_id", "season", "season_type", "week", "loaded_at", "school", "category").agg(
+        F.collect_list(F.struct(F.col("stat_type").alias("name"), "athletes")).alias("types"))
+    categories = types.groupBy("game_id", "season", "season_type", "week", "loaded_at", "school").agg(
+        F.collect_list(F.struct(F.col("category").alias("name"), "types")).alias("categories"))
+    games = categories.groupBy("game_id", "season", "season_type", "week", "loaded_at").agg(
+        F.collect_list(F.struct("school", "categories")).alias("teams"))
+    payloads = games.select("game_id", "season", "season_type", "week", F.col("loaded_at").alias("fetched_at"),
+                            F.lit(None).cast("string").alias("error"), "teams")
+    flat = ingest.flatten_box_scores(payloads)
+    cols = ["game_id", "school", "category", "stat_type", "athlete_id", "name", "stat"]
+    assert sorted(flat.select(*cols).collect()) == sorted(lines.select(*cols).collect())
