@@ -1,0 +1 @@
+"""Continuous ingestion of landed box-score payloads with Structured Streaming."""
