@@ -77,10 +77,8 @@ DEFENSE_KEYS = ("season", "player_id", "name")
 
 
 def _resum(player_seasons: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
-    present = player_seasons
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
-    return present.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+    present = player_seasons.where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys)))
+    return present.groupBy(*keys).agg(*[F.expr(f"CAST(sum({m}) AS BIGINT) AS {m}") for m in measures])
 
 
 def skill_mart(player_seasons: DataFrame) -> DataFrame:
