@@ -24,7 +24,9 @@ from gridiron.llm.tables import read_table
 INSULTS = ("clown", "idiot", "loser", "moron", "scum")
 CONTEMPT = ("disgusting", "pathetic", "stupid", "trash", "worthless")
 #: Labelled documents that the models are fitted on at most, words that a model may weigh, and folds.
-SAMPLE, WORDS, FOLDS = 12_000, 256, 4
+SAMPLE, WORDS, FOLDS = 8_000, 256, 4
+#: Letters of the beginnings of words that are features too.
+BEGINNINGS = (6, 8)
 TEXTS_AT_ONCE = 512
 
 
@@ -38,7 +40,7 @@ def toxicity_categories(labelled: DataFrame) -> dict[str, Column]:
 
 
 def word_sets(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns `keep` of docs and the hashes of the text's distinct words."""
+    """The columns `keep` of docs and the hashes of the text's distinct words and their beginnings."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -49,8 +51,11 @@ def word_sets(docs: DataFrame, keep: list[str]) -> DataFrame:
                     [*(batch.column(c) for c in keep), pa.array(sets, pa.list_(pa.int64()))], names=[*keep, "words"]
                 )
 
-    # Words are runs of letters; digits and signs only part them.
-    letters = F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}]+", " ").alias("letters")
+    # Words are runs of letters; digits and signs only part them. Their first letters
+    # stand beside them, marked by a hyphen, as many forms of a word are rare.
+    letters = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}]+", " ")
+    starts = [F.regexp_replace(letters, rf"([^ ]{{{n}}})[^ ]*", "$1-") for n in BEGINNINGS]
+    letters = F.concat_ws(" ", letters, *starts).alias("letters")
     kept = docs.select(*keep)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return docs.select(*keep, letters).mapInArrow(hashed, f"{schema}, words array<long>")
@@ -71,14 +76,15 @@ def _telling_words(sets: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
 
 def _features(sets: list[np.ndarray], words: np.ndarray) -> np.ndarray:
     """1 where a text has a word."""
-    return np.array([np.isin(words, s, assume_unique=True) for s in sets], float).reshape(len(sets), len(words))
+    return np.array([np.isin(words, s, assume_unique=True) for s in sets], np.float32).reshape(len(sets), len(words))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, steps: int = 400) -> np.ndarray:
+def _fit(x: np.ndarray, y: np.ndarray, steps: int = 150) -> np.ndarray:
     """Logistic regression with a small square penalty; the last weight is the constant."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w = now = np.zeros(x.shape[1])
-    rate = 4 / (np.linalg.norm(x, 2) ** 2 / len(x) + 1e-9)
+    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    y = y.astype(np.float32)
+    w = now = np.zeros(x.shape[1], np.float32)
+    rate = np.float32(4 / (np.linalg.norm(x.T @ x, 2) / len(x) + 1e-9))
     for k in range(steps):
         ahead = now + k / (k + 3) * (now - w)
         w, now = now, ahead - rate * (x.T @ (_chance(x, ahead) - y) / len(x) + 1e-4 * ahead)
