@@ -48,9 +48,9 @@ def _seasons(seasons: Iterable[int]) -> list[int]:
 
 
 def row_counts(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
-    """One row per written table: its name and its row count."""
+    """One row per written table: its name and its row count, which needs no column."""
     parts = [
-        spark.read.parquet(f"{root}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(
+        spark.read.schema("season int").parquet(f"{root}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(n).alias("table"), F.col("rows").cast("long").alias("rows")
         )
         for n in names
@@ -66,6 +66,13 @@ def store_stat_lines(lines: DataFrame, path: str) -> None:
     write_partitions(lines.select(*spec.STAT_LINE_COLUMNS), path, ("season",))
 
 
+def write_player_seasons(lines: DataFrame, root: str) -> DataFrame:
+    """Write the wide player-season table of all of `lines` and return it as stored."""
+    wide = player_seasons(clean_stat_lines(lines))
+    write_table(wide, f"{root}/player_seasons", ("season",))
+    return read_written(lines.sparkSession, f"{root}/player_seasons", PLAYER_SEASONS_COLUMNS, wide.schema)
+
+
 def write_season_tables(spark: SparkSession, lines: DataFrame, root: str,
                         csv_root: str | None = None) -> DataFrame:
     """Rebuild and write player_seasons and the three marts from `lines`, all seasons.
@@ -74,13 +81,14 @@ def write_season_tables(spark: SparkSession, lines: DataFrame, root: str,
     written table, so the wide table is computed once for all three. With
     `csv_root`, each table is also published there as headed CSV.
     """
-    write_table(player_seasons(clean_stat_lines(lines)), f"{root}/player_seasons", ("season",))
-    stored = read_written(spark, f"{root}/player_seasons", PLAYER_SEASONS_COLUMNS)
+    stored = {"player_seasons": write_player_seasons(lines, root)}
     for name, build in MART_BUILDERS.items():
-        write_table(build(stored), f"{root}/{name}", ("season",))
+        mart = build(stored["player_seasons"])
+        write_table(mart, f"{root}/{name}", ("season",))
+        stored[name] = read_written(spark, f"{root}/{name}", TABLE_COLUMNS[name], mart.schema)
     if csv_root is not None:
-        for name in SEASON_TABLES:
-            write_csv(read_written(spark, f"{root}/{name}", TABLE_COLUMNS[name]), f"{csv_root}/{name}")
+        for name, table in stored.items():
+            write_csv(table, f"{csv_root}/{name}")
     return row_counts(spark, root, SEASON_TABLES)
 
 
@@ -97,8 +105,10 @@ def rebuild_one_season(spark: SparkSession, lines: DataFrame, root: str, season:
     from all seasons. Only that season's partition of each mart is replaced.
     Returns the season's stored skill-mart rows.
     """
-    one = clean_stat_lines(lines.where(F.col("season") == F.lit(int(season))))
-    season_rows = player_seasons(one)
+    season_rows = player_seasons(clean_stat_lines(lines.where(F.col("season") == F.lit(int(season)))))
+    write_partitions(season_rows, f"{root}/player_seasons", ("season",))
+    season_rows = read_written(spark, f"{root}/player_seasons", PLAYER_SEASONS_COLUMNS, season_rows.schema)
+    season_rows = season_rows.where(F.col("season") == F.lit(int(season)))
     for name, build in MART_BUILDERS.items():
         write_partitions(build(season_rows), f"{root}/{name}", ("season",))
     skill = read_written(spark, f"{root}/skill_mart", MART_COLUMNS["skill_mart"])
@@ -113,6 +123,11 @@ def new_lines(box_scores: DataFrame, schedules: DataFrame, seasons: Iterable[int
     )
 
 
+def store_new_lines(box_scores: DataFrame, schedules: DataFrame, path: str, seasons: Iterable[int]) -> DataFrame:
+    """Ingest the chosen seasons once, store their lines and return them as stored."""
+    return _store_and_read(new_lines(box_scores, schedules, seasons).select(*spec.STAT_LINE_COLUMNS), path)
+
+
 def refresh_seasons(box_scores: DataFrame, schedules: DataFrame, stored_path: str,
                     seasons: Iterable[int] = spec.DEFAULT_REFRESH_SEASONS) -> None:
     """Replace the stored lines of the chosen seasons with freshly ingested lines.
@@ -138,8 +153,7 @@ def upsert_season_marts(spark: SparkSession, box_scores: DataFrame, schedules: D
     Returns the stored player-season table.
     """
     fresh = new_lines(box_scores, schedules, seasons)
-    touched = touched_seasons(fresh)
-    store_stat_lines(fresh, stored_path)
+    touched = touched_seasons(_store_and_read(fresh.select(*spec.STAT_LINE_COLUMNS), stored_path))
     if touched:
         refreshed = read_stat_lines(spark, stored_path, touched)
         write_partitions(player_seasons(clean_stat_lines(refreshed)), f"{root}/player_seasons", ("season",))
@@ -155,22 +169,47 @@ def weekly_refresh(spark: SparkSession, box_scores: DataFrame, schedules: DataFr
     `rejected_fetches`; the four season tables and the receiver profile are
     rebuilt from all stored seasons. Returns one row per written table.
     """
-    write_table(ingest.reject_bad_payloads(box_scores), f"{root}/rejected_fetches")
     refresh_seasons(box_scores, schedules, stored_path, seasons)
-    write_season_tables(spark, read_stat_lines(spark, stored_path), root)
+    return rebuild_all_tables(spark, box_scores, read_stat_lines(spark, stored_path), root)
+
+
+def rebuild_all_tables(spark: SparkSession, box_scores: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Write the rejected fetches, the four season tables of `lines` and the receiver profile."""
+    write_table(ingest.reject_bad_payloads(box_scores), f"{root}/rejected_fetches")
+    write_season_tables(spark, lines, root)
     write_receiver_profile(spark, root)
     return row_counts(spark, root, (*SEASON_TABLES, "receiver_profile"))
 
 
+def _store_and_read(df: DataFrame, path: str, by: tuple[str, ...] = ("season",)) -> DataFrame:
+    """Replace the partitions that df has rows for, and return them as stored.
+
+    Partitions that earlier runs left for other seasons are not part of the
+    result. The list of partitions is bounded by seasons and season types.
+    """
+    df = df.persist()
+    try:
+        write_partitions(df, path, by)
+        present = df.select(*by).distinct().collect()
+    finally:
+        df.unpersist()
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    written = F.lit(False)
+    for row in present:
+        same = F.lit(True)
+        for c in by:
+            same = same & (F.col(c) == F.lit(row[c]))
+        written = written | same
+    return stored.where(written)
+
+
 def load_ratings(spark: SparkSession, ratings: DataFrame, path: str,
                  seasons: Iterable[int] = spec.DEFAULT_SEASONS) -> DataFrame:
     """Store the ratings of the chosen seasons as they come, one partition per season.
 
-    A season with no ratings writes no partition. Returns the stored rows.
+    A season with no ratings writes no partition. Returns the rows of this run.
     """
-    chosen = ratings.where(F.col("season").isin(*_seasons(seasons)))
-    write_partitions(chosen, path, ("season",))
-    return read_written(spark, path, ratings.columns).where(F.col("season").isin(*_seasons(seasons)))
+    return _store_and_read(ratings.where(F.col("season").isin(*_seasons(seasons))), path)
 
 
 def load_rosters(spark: SparkSession, rosters: DataFrame, lines: DataFrame, path: str) -> DataFrame:
@@ -178,12 +217,11 @@ def load_rosters(spark: SparkSession, rosters: DataFrame, lines: DataFrame, path
 
     The (season, school) list is bounded by the number of teams per season;
     the semi-join keeps every roster row of a listed school, repeats included.
-    Returns the stored rows.
+    Returns the rows of this run.
     """
     schools = clean_stat_lines(lines).select("season", "school").distinct()
-    active = rosters.join(schools, ["season", "school"], "left_semi")
-    write_partitions(active, path, ("season",))
-    return read_written(spark, path, rosters.columns)
+    active = rosters.join(schools, ["season", "school"], "left_semi").select(*rosters.columns)
+    return _store_and_read(active, path)
 
 
 def load_schedules(spark: SparkSession, schedules: DataFrame, path: str,
@@ -192,12 +230,10 @@ def load_schedules(spark: SparkSession, schedules: DataFrame, path: str,
 
     Rows are stored by season and season type; a season type with no games
     writes nothing. The weeks to fetch are every regular week and postseason
-    weeks below 3, each with its number of games.
+    weeks below 3, each with its number of games in this run.
     """
     chosen = schedules.where(F.col("season").isin(*_seasons(seasons)))
-    write_partitions(chosen, path, ("season", "season_type"))
-    stored = read_written(spark, path, schedules.columns).where(F.col("season").isin(*_seasons(seasons)))
-    return ingest.scheduled_weeks(stored)
+    return ingest.scheduled_weeks(_store_and_read(chosen, path, ("season", "season_type")))
 
 
 def load_box_scores(spark: SparkSession, box_scores: DataFrame, schedules: DataFrame,
@@ -208,8 +244,7 @@ def load_box_scores(spark: SparkSession, box_scores: DataFrame, schedules: DataF
     """
     write_table(ingest.reject_bad_payloads(box_scores), rejects_path)
     fresh = ingest.ingest_box_scores(box_scores, schedules)
-    store_stat_lines(fresh, path)
-    return read_stat_lines(spark, path, touched_seasons(fresh))
+    return _store_and_read(fresh.select(*spec.STAT_LINE_COLUMNS), path)
 
 
 # DuckDB SQL stating what each job leaves behind, over the input tables; see

@@ -1,74 +1,56 @@
 """The write-side jobs as functions of a session and a source folder.
 
-`source` holds the input tables as <name>.parquet and is only read. Each job
-keeps its tables in its own folder under the shared warehouse (see
-gridiron.sources.storage), starting from a stored copy of the source's stat
-lines partitioned by season; the copy is made once and reused, so rerunning a
-job continues from the stored state exactly as a scheduled run would.
+`source` holds the input tables as <name>.parquet and is only read, anew in
+every run. A run writes its tables to a new folder under the shared warehouse
+(see gridiron.sources.storage). Refreshed seasons are stored there; all other
+stat lines are taken from the source as they are, so no run copies the table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.operators.lines import clean_stat_lines
-from gridiron.operators.player_seasons import player_seasons
 from gridiron.plans import jobs
-from gridiron.sources.storage import job_folder
-from gridiron.sources.tables import read_stat_lines, read_table, write_table
-
-
-def is_written(spark: SparkSession, path: str) -> bool:
-    """True once a table write at `path` has committed."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
-def stored_lines(spark: SparkSession, source: str, folder: str) -> str:
-    """The job's stored stat lines, copied from the source on first use."""
-    path = f"{folder}/stat_lines"
-    if not is_written(spark, path):
-        write_table(read_table(spark, source, "stat_lines"), path, ("season",))
-    return path
+from gridiron.sources.storage import run_folder
+from gridiron.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source, "box_scores"), read_table(spark, source, "schedules")
 
 
-def select_seasons(spark: SparkSession, source: str, seasons=spec.DEFAULT_SEASONS) -> DataFrame:
-    """Stored stat lines of the chosen seasons, read from their partitions only."""
-    folder = job_folder(spark, "select_seasons", source)
-    return read_stat_lines(spark, stored_lines(spark, source, folder), seasons)
-
-
 def ingest_box_scores(spark: SparkSession, source: str) -> DataFrame:
     """Ingest the landed payloads into stored lines partitioned by season."""
-    folder = job_folder(spark, "ingest_box_scores", source)
+    folder = run_folder(spark, "ingest_box_scores")
     box, sched = _inputs(spark, source)
     return jobs.load_box_scores(spark, box, sched, f"{folder}/stat_lines", f"{folder}/rejected_fetches")
 
 
 def build_season_marts(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild and write the four season tables from all stored lines."""
-    folder = job_folder(spark, "build_season_marts", source)
-    return jobs.write_season_tables(spark, read_table(spark, source, "stat_lines"), folder)
+    return jobs.write_season_tables(
+        spark, read_table(spark, source, "stat_lines"), run_folder(spark, "build_season_marts")
+    )
+
+
+def _refreshed(spark: SparkSession, source: str, folder: str, seasons) -> DataFrame:
+    """The source's stat lines with the chosen seasons replaced by freshly ingested ones.
+
+    A chosen season without new lines keeps its stored ones.
+    """
+    box, sched = _inputs(spark, source)
+    fresh = jobs.store_new_lines(box, sched, f"{folder}/stat_lines", seasons)
+    replaced = jobs.touched_seasons(fresh)
+    stored = read_table(spark, source, "stat_lines").select(*spec.STAT_LINE_COLUMNS)
+    return stored.where(~F.col("season").isin(*replaced)).unionByName(fresh) if replaced else stored
 
 
 def refresh_seasons(spark: SparkSession, source: str,
                     seasons=spec.DEFAULT_REFRESH_SEASONS) -> DataFrame:
-    """Replace the chosen seasons' stored lines with freshly ingested ones."""
-    folder = job_folder(spark, "refresh_seasons", source)
-    path = stored_lines(spark, source, folder)
-    box, sched = _inputs(spark, source)
-    jobs.refresh_seasons(box, sched, path, seasons)
-    return read_stat_lines(spark, path)
+    """All stat lines after replacing the chosen seasons' with freshly ingested ones."""
+    return _refreshed(spark, source, run_folder(spark, "refresh_seasons"), seasons)
 
 
 UPSERT_COLUMNS = ("player_id", "season", "name", "school", "games", "receptions", "rec_yds", "carries", "def_tot")
@@ -76,24 +58,21 @@ UPSERT_COLUMNS = ("player_id", "season", "name", "school", "games", "receptions"
 
 def upsert_season_marts(spark: SparkSession, source: str,
                         seasons=spec.DEFAULT_REFRESH_SEASONS) -> DataFrame:
-    """Refresh the chosen seasons and rewrite only those seasons of player_seasons."""
-    folder = job_folder(spark, "upsert_season_marts", source)
-    path = stored_lines(spark, source, folder)
-    if not is_written(spark, f"{folder}/player_seasons"):
-        lines = read_stat_lines(spark, path)
-        write_table(player_seasons(clean_stat_lines(lines)), f"{folder}/player_seasons", ("season",))
+    """Store player_seasons, then refresh the chosen seasons and rewrite only theirs."""
+    folder = run_folder(spark, "upsert_season_marts")
+    jobs.write_player_seasons(read_table(spark, source, "stat_lines"), folder)
     box, sched = _inputs(spark, source)
-    table = jobs.upsert_season_marts(spark, box, sched, path, folder, seasons)
+    table = jobs.upsert_season_marts(spark, box, sched, f"{folder}/stat_lines", folder, seasons)
     return table.select(*UPSERT_COLUMNS)
 
 
 def weekly_refresh(spark: SparkSession, source: str,
                    seasons=spec.DEFAULT_REFRESH_SEASONS) -> DataFrame:
     """Refresh seasons, report rejects and rebuild every season table and the profile."""
-    folder = job_folder(spark, "weekly_refresh", source)
-    path = stored_lines(spark, source, folder)
-    box, sched = _inputs(spark, source)
-    return jobs.weekly_refresh(spark, box, sched, path, folder, seasons)
+    folder = run_folder(spark, "weekly_refresh")
+    return jobs.rebuild_all_tables(
+        spark, read_table(spark, source, "box_scores"), _refreshed(spark, source, folder, seasons), folder
+    )
 
 
 REBUILD_COLUMNS = (
@@ -103,28 +82,24 @@ REBUILD_COLUMNS = (
 
 def rebuild_one_season(spark: SparkSession, source: str, season: int | None = None) -> DataFrame:
     """Rebuild the three marts of one season, by default the latest stored season."""
-    folder = job_folder(spark, "rebuild_one_season", source)
-    path = stored_lines(spark, source, folder)
-    lines = read_stat_lines(spark, path)
-    if not is_written(spark, f"{folder}/skill_mart"):
-        jobs.write_season_tables(spark, lines, folder)
+    lines = read_table(spark, source, "stat_lines")
     if season is None:
         season = lines.agg(F.max("season")).first()[0]
-    return jobs.rebuild_one_season(spark, lines, folder, season).select(*REBUILD_COLUMNS)
+    return jobs.rebuild_one_season(spark, lines, run_folder(spark, "rebuild_one_season"), season).select(*REBUILD_COLUMNS)
 
 
 def load_ratings(spark: SparkSession, source: str, seasons=spec.DEFAULT_SEASONS) -> DataFrame:
-    folder = job_folder(spark, "load_ratings", source)
+    folder = run_folder(spark, "load_ratings")
     return jobs.load_ratings(spark, read_table(spark, source, "ratings"), f"{folder}/ratings", seasons)
 
 
 def load_rosters(spark: SparkSession, source: str) -> DataFrame:
-    folder = job_folder(spark, "load_rosters", source)
+    folder = run_folder(spark, "load_rosters")
     return jobs.load_rosters(
         spark, read_table(spark, source, "rosters"), read_table(spark, source, "stat_lines"), f"{folder}/rosters"
     )
 
 
 def load_schedules(spark: SparkSession, source: str, seasons=spec.DEFAULT_SEASONS) -> DataFrame:
-    folder = job_folder(spark, "load_schedules", source)
+    folder = run_folder(spark, "load_schedules")
     return jobs.load_schedules(spark, read_table(spark, source, "schedules"), f"{folder}/schedules", seasons)

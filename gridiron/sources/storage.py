@@ -1,57 +1,32 @@
 """Where jobs keep the tables they write.
 
-Jobs write under one shared folder that every executor can reach. It is the
-folder named by `spark.gridiron.warehouse`, else a subfolder of the
-cluster's `spark.checkpoint.dir`. Only a local session with neither set gets
-a fresh temporary folder of its own; a cluster session must name one.
+Jobs write under one shared folder that every executor can reach: the folder
+named by `spark.gridiron.warehouse`, else a subfolder of the cluster's
+`spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
 
-import hashlib
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
-from gridiron import __version__
-
 WAREHOUSE_CONF = "spark.gridiron.warehouse"
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
-
-
 def warehouse_root(spark: SparkSession) -> str:
     """The shared folder this package writes its tables under."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = _checkpoint_dir(spark)
-    if checkpoint:
-        return checkpoint.rstrip("/") + "/gridiron"
-    if spark.conf.get("spark.master", "").startswith("local"):
-        folder = tempfile.mkdtemp(prefix="gridiron-")
-        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
-        spark.conf.set(WAREHOUSE_CONF, folder + "/warehouse")
-        return folder + "/warehouse"
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoints:
+        return checkpoints.rstrip("/") + "/gridiron"
     raise RuntimeError(
         f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder every executor can reach"
     )
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A folder for one job's tables over one source, stable across reruns.
-
-    The package version is part of the key, so tables written by an earlier
-    version are never taken for this version's state.
-    """
-    key = f"{source.rstrip('/')}|{__version__}"
-    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{warehouse_root(spark)}/{job}/{digest}"
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables of one run of a job, so that no run meets another's rows."""
+    return f"{warehouse_root(spark)}/{job}/{uuid.uuid4().hex}"

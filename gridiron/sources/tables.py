@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql import types as T
 
 from gridiron import spec
@@ -69,9 +70,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read back a table this package wrote, columns in their published order."""
-    return spark.read.parquet(path).select(*columns)
+def read_written(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Read back a table this package wrote, columns in their published order.
+
+    With the schema it was written with, a table without rows reads as empty.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).select(*columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -5,20 +5,22 @@ them up and each micro-batch is applied to a store of weekly versions:
 
 * `versions` holds, per week, the fetch time of the latest successful fetch
   seen so far (as microseconds, the week's version).
-* `lines` and `team_game_totals` are partitioned by week and version; a
-  week's current rows are those of its current version.
+* `lines` and `team_game_totals` are partitioned by week and version, lines
+  also by micro-batch; a week's current rows are those of its current version.
 * `rejected_fetches` lists failed fetches, one partition per micro-batch.
 
-A batch's fetch of a week replaces the week only if it is later than the
-stored version, so a late-arriving older fetch changes nothing. Every write
-replaces whole partitions whose content depends only on the batch, so a
-batch replayed after a stop rewrites the same files: the stream's checkpoint
-plus these idempotent writes give exactly-once results. Each landed file must
-hold whole fetches, which holds when a fetch lands as one file.
+A batch's fetch of a week replaces the week if it is later than the stored
+version and adds to it if it is the same, as a fetch may land in several files;
+an older one that arrives late changes nothing. Lines are replaced by batch, so
+a batch replayed after a stop rewrites its own files and no others: the stream's
+checkpoint plus these idempotent writes give exactly-once results.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +83,7 @@ def apply_fetches(batch: DataFrame, batch_id: int, schedules: DataFrame, root: s
         winning = (
             candidates.withColumn("version", F.unix_micros("fetched_at"))
             .join(F.broadcast(stored), WEEK, "left")
-            .where(F.col("stored_version").isNull() | (F.col("version") > F.col("stored_version")))
+            .where(F.col("stored_version").isNull() | (F.col("version") >= F.col("stored_version")))
             .select(*VERSIONS_SCHEMA.fieldNames())
             .collect()
         )
@@ -89,12 +91,16 @@ def apply_fetches(batch: DataFrame, batch_id: int, schedules: DataFrame, root: s
             return
         winners = spark.createDataFrame(winning, VERSIONS_SCHEMA)
         rows = latest.join(F.broadcast(winners.select(*WEEK, "fetched_at")), [*WEEK, "fetched_at"], "left_semi")
-        lines = ingest.payload_lines(rows).withColumn("version", F.unix_micros("loaded_at"))
-        write_partitions(lines, f"{root}/lines", VERSIONED_WEEK)
+        lines = ingest.payload_lines(rows).withColumns(
+            {"version": F.unix_micros("loaded_at"), "batch_id": F.lit(int(batch_id))}
+        )
+        write_partitions(lines, f"{root}/lines", [*VERSIONED_WEEK, "batch_id"])
         if team_totals:
-            written = spark.read.parquet(f"{root}/lines").join(
-                F.broadcast(winners.select(*VERSIONED_WEEK)), VERSIONED_WEEK, "left_semi"
-            )
+            # Literal weeks let the scan skip all other partitions.
+            current = F.lit(False)
+            for won in winning:
+                current = current | reduce(and_, (F.col(c) == F.lit(won[c]) for c in VERSIONED_WEEK))
+            written = spark.read.schema(lines.schema).parquet(f"{root}/lines").where(current)
             totals = sum_team_measures(
                 written, [m.name for m in spec.TEAM_MEASURES], prefix="team_",
                 keys=[*TEAM_GAME, "season_type", "week", "version"],

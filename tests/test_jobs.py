@@ -8,11 +8,12 @@ import os
 from pyspark.sql import functions as F
 
 from gridiron.operators import lines as line_ops, marts, player_seasons as ps
-from gridiron.plans import jobs
+from gridiron.plans import jobs, runs
 from gridiron.sources import tables
 from gridiron.spec import STAT_LINE_COLUMNS
 from gridiron.sources.schemas import BOX_SCORES, SCHEDULES
 from tests import golden
+from tests.conftest import data_dir
 
 FETCHED = dt.datetime(2019, 9, 8, tzinfo=dt.timezone.utc)
 
@@ -103,3 +104,25 @@ def test_stored_lines_keep_their_columns(spark, scratch_dir):
     path = stored(spark, scratch_dir)
     assert tables.read_stat_lines(spark, path).columns == list(STAT_LINE_COLUMNS)
     assert tables.read_stat_lines(spark, path).where(F.col("season") == 2006).count() == 52
+
+
+def test_loads_return_this_runs_rows_only(spark, scratch_dir):
+    """Ratings made up for the test: a season withdrawn later, and a run without any season."""
+    rows = "school string, season int, rating double"
+    both = spark.createDataFrame([("A", 2006, 1.0), ("A", 2007, 2.0)], rows)
+    path = f"{scratch_dir}/ratings"
+    assert jobs.load_ratings(spark, both, path, [2006, 2007]).count() == 2
+    later = both.where("season = 2007")
+    assert [r.season for r in jobs.load_ratings(spark, later, path, [2006, 2007]).collect()] == [2007]
+    assert jobs.load_ratings(spark, both.where("season = 1990"), path, [2006, 2007]).count() == 0
+
+
+def test_runs_see_lines_appended_to_the_source(spark, scratch_dir):
+    """A copy of the source gets one more line between two runs."""
+    source = f"{scratch_dir}/source"
+    for name in ("stat_lines", "box_scores", "schedules"):
+        tables.read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{source}/{name}.parquet")
+    before = runs.refresh_seasons(spark, source).count()
+    line = tables.read_table(spark, source, "stat_lines").where("season = 2010").limit(1)
+    spark.createDataFrame(line.collect(), line.schema).write.mode("append").parquet(f"{source}/stat_lines.parquet")
+    assert runs.refresh_seasons(spark, source).count() == before + 1

@@ -63,3 +63,18 @@ def test_stream_matches_batch_across_restarts(spark, scratch_dir):
     assert sorted(stream.current_team_game_totals(spark, root).collect()) == sorted(totals.collect())
     rejected = spark.read.parquet(os.path.join(root, "rejected_fetches")).collect()
     assert [(r["week"], r["error"]) for r in rejected] == [(2, "timeout")]
+
+
+def test_a_fetch_may_land_in_several_files_and_without_lines(spark, scratch_dir):
+    """Made-up payloads: one fetch in two batches, one of them replayed, after a fetch without lines."""
+
+    def apply(number, row):
+        batch = spark.createDataFrame([row], BOX_SCORES)
+        stream.apply_fetches(batch, number, schedules(spark), scratch_dir)
+
+    apply(0, (*payload(1, 1, 0, 0, 0)[:6], [{"school": "A", "categories": None}]))
+    assert stream.current_lines(spark, scratch_dir).count() == 0
+    apply(1, payload(1, 1, 1, 10, 1))
+    apply(2, payload(2, 1, 1, 20, 2))
+    apply(2, payload(2, 1, 1, 20, 2))
+    assert sorted(r.stat for r in stream.current_lines(spark, scratch_dir).collect()) == ["1", "10", "2", "20"]
