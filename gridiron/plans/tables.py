@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.operators import careers, ingest, lines, marts, player_seasons as ps, team_games as tg
+from gridiron.operators import careers, ingest, lines, marts, player_seasons as ps, reports, team_games as tg
 from gridiron.sources.tables import load_player_ages as _load_player_ages
 from gridiron.sources.tables import read_table
 
@@ -272,3 +272,21 @@ def union_stored_and_new_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def load_player_ages(spark: SparkSession, source: str) -> DataFrame:
     return _load_player_ages(read_table(spark, source, "player_ages"))
+
+
+def category_stats_team_level(spark: SparkSession, source: str) -> DataFrame:
+    """Every defensive stat type pivoted into columns per team-game, null stats counting as 0."""
+    defensive = clean_stat_lines(spark, source).fillna("0", ["stat"])
+    table = ps.category_stats(defensive, spec.DEFENSIVE, team_level=True)
+    keys = ("season", "game_id", "school")
+    return table.toDF(*(c if c in keys else "def_" + c.lower().replace(" ", "_") for c in table.columns))
+
+
+def season_leaders(spark: SparkSession, source: str) -> DataFrame:
+    """The leading receivers of every season by each team share."""
+    return reports.season_leaders(receiver_season_shares(spark, source))
+
+
+def missing_box_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Scheduled team-games whose weeks should be fetched again."""
+    return reports.missing_box_scores(*(read_table(spark, source, t) for t in ("schedules", "stat_lines", "box_scores")))

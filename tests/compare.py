@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("stat_lines", "box_scores", "schedules", "ratings", "rosters", "player_ages")
+TABLES = ("stat_lines", "box_scores", "schedules", "ratings", "rosters", "player_ages", "documents")
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
