@@ -133,7 +133,7 @@ def receiver_profile(skill_mart: DataFrame) -> DataFrame:
     """Season peaks beside career totals, matched on the player id alone.
 
     Peaks and career sums come from one grouping of the skill mart by
-    (player_id, name), so the mart is aggregated once for both sides.
+    (player_id, name). Pass a stored mart: Spark computes it for each side.
     """
     per_name = (
         with_shares(skill_mart)
