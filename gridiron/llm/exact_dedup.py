@@ -42,13 +42,21 @@ WINDOW same AS (PARTITION BY text_sha256)
 """
 
 
+def normalised(text: str) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
+
+
+def text_digest(normal: str | Column) -> Column:
+    return F.sha2(F.encode(normal, "UTF-8"), 256)
+
+
 def chunk_texts(docs: DataFrame) -> DataFrame:
     """doc_id, the SHA-256 of the normalised text, and its chunks in order."""
     return (
-        docs.select("doc_id", F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ").alias("normal"))
+        docs.select("doc_id", normalised("text").alias("normal"))
         .select(
             "doc_id",
-            F.sha2(F.encode("normal", "UTF-8"), 256).alias("text_sha256"),
+            text_digest("normal").alias("text_sha256"),
             F.regexp_extract_all("normal", F.lit(CHUNK), F.lit(0)).alias("chunks"),
         )
     )
@@ -127,9 +135,24 @@ def mark_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.xxhash64
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns. Rows without doc_id stay."""
-    dropped = mark_copies(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row for each text, with all its columns.
+
+    Rows that share a doc_id or have none are told apart by their texts. That
+    takes a second look at these rows alone, and only if there are any.
+    """
+    marks = stored(mark_copies(docs).select("doc_id", "kept", "text_sha256"))
+    ids = marks.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.bool_and("kept").alias("kept"))
+    shared = stored(ids.filter("n > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("shared_id")))
+    settled = ids.filter("n > 1 OR NOT kept").select("doc_id")
+    single = docs.filter("doc_id IS NOT NULL").join(settled, "doc_id", "left_anti").select(docs.columns)
+    if shared.isEmpty():
+        return single
+    rows = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left_semi").select(
+        F.struct(*docs.columns).alias("row"), text_digest(normalised("text")).alias("digest")
+    )
+    staying = marks.filter("kept").select("doc_id", "text_sha256").distinct()
+    same = (F.col("digest") == F.col("text_sha256")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    return single.union(rows.join(staying, same).groupBy("digest").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

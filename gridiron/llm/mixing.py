@@ -139,7 +139,8 @@ def mix_sources(
     """Choose what a mix takes of docs (doc_id, source, text); reruns choose the same.
 
     Returns two tables. The documents have row (a number for each input row),
-    doc_id, source, size in words (null: 0), source_size and target. The spans
+    doc_id, source, a digest of source and text, size in words (null: 0),
+    source_size and target. The spans
     have row, copy, shard, start and length: the words of a document that a
     shard takes, `copy` telling repeats apart. No word is taken more than
     `limit` times. A null source is a source of its own; repeated rows are
@@ -149,6 +150,7 @@ def mix_sources(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id"),
         F.col("source").cast("string").alias("source"),
+        F.xxhash64("source", "text").alias("digest"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
     ))
     targets = stored(source_targets(sizes, weights, limit))
@@ -181,21 +183,27 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: in
 
     A document taken whole keeps its text as it is. Where only some blocks are
     taken, their words follow each other with the white space after them. The
-    column n_chars, if there is one, is counted anew; rows without doc_id are
-    left out, as their texts can't be found again.
+    column n_chars, if there is one, is counted anew. Rows that repeat a
+    document with its doc_id, source and text are each taken on their own, with
+    the other columns of one of them.
     """
     documents, spans = mix_sources(docs, weights, limit, seed)
     taken = (
         spans.groupBy("row", "copy")
         .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"), F.sum("length").alias("words"))
-        .join(documents.select("row", "doc_id", "size"), "row")
-        .select("doc_id", "spans", (F.col("words") == F.col("size")).alias("whole"))
+        .join(documents.select("row", "doc_id", "digest", "size"), "row")
+        .select(F.struct("doc_id", "digest", "spans", (F.col("words") == F.col("size")).alias("whole")).alias("taken"))
     )
-    parts = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("source", "text").alias("key"))
+    if not documents.groupBy("doc_id", "digest").count().filter("count > 1").isEmpty():
+        rows = rows.groupBy("doc.doc_id", "key").agg(F.first("doc").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("taken.doc_id")) & (F.col("key") == F.col("taken.digest"))
+    parts = F.regexp_extract_all("doc.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.array_join(
-        F.flatten(F.transform("spans", lambda s: F.slice(parts, (s["start"] + 1).cast("int"), s["length"].cast("int")))), ""
+        F.flatten(F.transform("taken.spans", lambda s: F.slice(parts, (s["start"] + 1).cast("int"), s["length"].cast("int")))), ""
     )
-    mixed = docs.join(taken, "doc_id").withColumn("text", F.when(F.col("whole"), F.col("text")).otherwise(cut))
+    text = F.when(F.col("taken.whole"), F.col("doc.text")).otherwise(cut)
+    mixed = rows.join(taken, same).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)

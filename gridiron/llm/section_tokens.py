@@ -15,9 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from gridiron.llm.tables import read_table
+from gridiron.llm.tokens import SpanEncoder, encoder
 
 TEXTS_AT_ONCE = 64
 
@@ -51,17 +51,17 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, separator: str = r"\n"
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Tokenizer.from_file(tokenizer).encode_batch
+        spans = encoder(tokenizer, SpanEncoder).spans
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 columns: list[list] = [[] for _ in range(6)]
-                for doc_id, text, encoding in zip(batch.column(0).to_pylist(), texts, encode(texts, add_special_tokens=False)):
+                for doc_id, text in zip(batch.column(0).to_pylist(), texts):
                     ends = sorted({m.end() for m in re.finditer(separator, text)} - {0, len(text)})
                     edges = np.array([0, *ends, len(text)])
                     n = len(edges) - 1
-                    section, crossing = attribute_tokens(np.array(encoding.offsets, np.int64).reshape(-1, 2), edges)
+                    section, crossing = attribute_tokens(spans(text), edges)
                     for column, values in zip(columns, (
                         [doc_id] * n, range(n), edges[:-1].tolist(), edges[1:].tolist(),
                         np.bincount(section, minlength=n).tolist(), np.bincount(section[crossing], minlength=n).tolist(),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from array import array
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Letters that the normalisers and byte maps treat one by one.
@@ -71,11 +72,41 @@ class TextEncoder(dict):
         return get(first) + b"".join([get(" " + word) for word in rest])
 
 
-_encoders: dict[str, TextEncoder] = {}
+class SpanEncoder(TextEncoder):
+    """First character and end of every token of whole texts, remembered by word in the same way."""
 
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).offsets, np.int64).reshape(-1, 2)
 
-def encoder(path: str) -> TextEncoder:
-    """This worker's encoder for a tokenizer file, with all it has learnt so far."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    def _side_by_side(self, words: list[str]) -> np.ndarray:
+        found = [self[word] for word in words]
+        places = np.cumsum([0, *map(len, words)])[:-1]
+        tokens = np.fromiter(map(len, found), np.int64, len(found)) // 16
+        return np.frombuffer(b"".join(found), np.int64).reshape(-1, 2) + np.repeat(places, tokens)[:, None]
+
+    def __missing__(self, word: str) -> bytes:
+        parts = PARTS.findall(word)
+        spans = (self._side_by_side(parts) if len(parts) > 1 else self._encode(word)).tobytes()
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = spans
+        return spans
+
+    def spans(self, text: str | None) -> np.ndarray:
+        """A row for each token of a whole text; none for null."""
+        if not text:
+            return np.zeros((0, 2), np.int64)
+        if WHOLE.search(text) or any(s in text for s in self.special):
+            return self._encode(text)
+        first, *rest = text.split(" ")
+        return self._side_by_side([first, *(" " + word for word in rest)])
+
+
+_encoders: dict[tuple[type, str], TextEncoder] = {}
+
+
+def encoder[E: TextEncoder](path: str, kind: type[E] = TextEncoder) -> E:
+    """This worker's encoder of a kind for a tokenizer file, with all it has learnt so far."""
+    if (kind, path) not in _encoders:
+        _encoders[kind, path] = kind(path)
+    return _encoders[kind, path]

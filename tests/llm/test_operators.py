@@ -26,7 +26,7 @@ from gridiron.llm import (
 )
 from gridiron.llm.range_coder import compress, decompress
 from gridiron.llm.shingles import shingle_sets, sketch
-from gridiron.llm.tokens import TextEncoder
+from gridiron.llm.tokens import SpanEncoder, TextEncoder
 from tests.compare import assert_same_rows, duck_over
 from tests.conftest import data_dir
 
@@ -36,6 +36,7 @@ WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 BYTE_ENCODER, WORD_ENCODER = TextEncoder(BYTES), TextEncoder(WORDS)
+BYTE_SPANS, WORD_SPANS = SpanEncoder(BYTES), SpanEncoder(WORDS)
 
 
 def prose(seed: int, words: int) -> list[str]:
@@ -70,6 +71,9 @@ def test_encoder_equals_the_tokenizer(text):
     for encoder in (BYTE_ENCODER, WORD_ENCODER):
         expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+    for encoder in (BYTE_SPANS, WORD_SPANS):
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).offsets
+        assert list(map(tuple, encoder.spans(text).tolist())) == expected
 
 
 @pytest.mark.parametrize("ids", [[], [7], [1] * 999, list(range(2000)), [2**31, 0, 2**31]])
@@ -96,6 +100,23 @@ def test_exact_copies(docs, nothing):
     assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs).collect()) == [1, 3, 4, 5, 7, 8, 10]
 
 
+def test_copies_among_rows_that_share_an_id(spark):
+    """Repeated rows, an id with two texts, and rows without an id."""
+    rows = [(1, "a b"), (1, "a b"), (2, "c"), (2, "a  b"), (3, "c"), (None, "d"), (None, "d"), (None, "c"), (4, "e")]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x") for i, t in rows], SCHEMA)
+    stay = exact_dedup.drop_copies(docs)
+    assert stay.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in stay.collect()) == [("a b", 1), ("c", 2), ("d", None), ("e", 4)]
+
+
+def test_mix_keeps_repeated_rows_apart(spark):
+    texts = [" ".join(prose(i, 70)) for i in range(3)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2])]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x") for i, t in rows], SCHEMA)
+    mixed = sorted(" ".join(r.text.split()) for r in mixing.mixed_texts(docs, limit=1).collect())
+    assert mixed == sorted(t for _, t in rows)
+
+
 def test_chunks_that_share_a_digest_stay_apart(docs):
     """A digest with three values makes different chunks clash."""
     found = by_id(exact_dedup.mark_copies(docs, lambda chunk: F.pmod(F.xxhash64(chunk), F.lit(3))))
