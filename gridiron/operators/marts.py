@@ -1,4 +1,8 @@
-"""The three season marts, each a re-sum of player_seasons rows.
+"""The three season marts, each a sum of player_seasons rows.
+
+From a stored player_seasons table they are a plain grouping. From stat lines
+they come without those rows: each player-season is summed once, then meets its
+names and schools.
 
 Marts select columns, not players: everyone is in all three, mostly with
 zeros. Rows with a null name (or, for the skill mart, a null school) are
@@ -12,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.operators.player_seasons import PLAYER_SEASON_CTES
+from gridiron import spec
+from gridiron.operators.lines import player_identities
+from gridiron.operators.player_seasons import MERGE_ORDER, PLAYER_SEASON_CTES, category_lists, sum_of_rows
 
 SKILL_MEASURES = (
     "games",
@@ -99,6 +105,26 @@ def defense_mart(player_seasons: DataFrame) -> DataFrame:
     return _resum(player_seasons, DEFENSE_KEYS, DEFENSE_MEASURES)
 
 
+def _from_lines(clean_lines: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
+    """The mart with these keys and measures; a season counts once for each school under a name that lacks one in its key."""
+    sums = sum_of_rows(category_lists(clean_lines, MERGE_ORDER), measures)
+    present = player_identities(clean_lines).where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys)))
+    identities = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return sums.join(identities, list(spec.PLAYER_SEASON)).selectExpr(*keys, *[f"{m} * rows AS {m}" for m in measures])
+
+
+def skill_mart_from_lines(clean_lines: DataFrame) -> DataFrame:
+    return _from_lines(clean_lines, SKILL_KEYS, SKILL_MEASURES)
+
+
+def qb_mart_from_lines(clean_lines: DataFrame) -> DataFrame:
+    return _from_lines(clean_lines, QB_KEYS, QB_MEASURES)
+
+
+def defense_mart_from_lines(clean_lines: DataFrame) -> DataFrame:
+    return _from_lines(clean_lines, DEFENSE_KEYS, DEFENSE_MEASURES)
+
+
 # DuckDB SQL stating the same tables; see gridiron.operators.lines.
 
 MART_CTES = f"""{PLAYER_SEASON_CTES},

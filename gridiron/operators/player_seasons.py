@@ -234,21 +234,17 @@ def _entries(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     return entries
 
 
-def pair_category_rows(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Every combination of one row per category for each player-season.
-
-    A category the player-season lacks contributes one row of zeros, as do its
-    denominators and, for passing, its completions and attempts. The reduced
-    entries meet in one grouping by player-season that lists them; a list
-    holds at most one row per category and distinct line count plus one
-    denominator row per category, so it is bounded by the stat types. Each
-    category's rows are then picked from the list and the combinations are
-    expanded with explode_outer, replacing a chain of full outer joins that
-    would each reshuffle.
+def category_lists(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """One compact row per player-season with the rows of each category as a list.
+
+    The reduced entries meet in one grouping by player-season, replacing a
+    chain of full outer joins that would each reshuffle. A list holds at most
+    one row for each distinct line count, so it is bounded by the stat types.
+    Beside the lists `_<category>` stand the denominators `_den_<category>`
+    and, for passing, the season's _completions and _attempts.
     """
     entries = _entries(clean_lines, categories)
     den_cats = [c for c in categories if c in spec.DENOMINATORS]
-    den_cols = _denominator_columns(den_cats)
     fields = [c for c in entries.columns if c not in PLAYER_SEASON]
     grouped = entries.groupBy(*PLAYER_SEASON).agg(F.collect_list(F.struct(*fields)).alias("_entries"))
 
@@ -263,28 +259,82 @@ def pair_category_rows(clean_lines: DataFrame, categories: Sequence[str]) -> Dat
             picked.append(F.expr(f"aggregate({passing}, 0L, (acc, e) -> acc + coalesce(e.{part}, 0L)) AS {alias}"))
     picked += [F.expr(f"try_element_at({of(c, False)}, 1) AS _den_{c}") for c in den_cats]
     has_rows = " + ".join(f"size(_{c})" for c in categories)
-    out = grouped.select(*picked).where(F.expr(f"{has_rows} > 0"))
+    return grouped.select(*picked).where(F.expr(f"{has_rows} > 0"))
+
+
+def _season_value(name: str, category: str) -> str | None:
+    """Where a value that all rows of a category share stands in a compact row."""
+    if name in ("completions", "attempts"):
+        return f"_{name}"
+    return f"_den_{category}.{name}" if name in spec.DENOMINATORS.get(category, ()) else None
+
+
+def expand_lists(lists: DataFrame, categories: Sequence[str], keys: Sequence[str] = PLAYER_SEASON) -> DataFrame:
+    """Every combination of one row per category, for each compact row.
+
+    A category that the player-season lacks contributes one row of zeros, as
+    do its denominators and, for passing, its completions and attempts.
+    """
+    out = lists
     for c in categories:
         out = out.select("*", F.explode_outer(f"_{c}").alias(f"_{c}_row"))
 
     def value(c: str, name: str) -> Column:
         dtype = column_type(name).upper()
-        present = f"_{c}_row IS NOT NULL"
-        if name in ("completions", "attempts"):
-            source = f"_{name}"
-        elif name in den_cols:
-            source = f"_den_{c}.{name}"
+        field = "n" if name == spec.GAMES_COLUMNS.get(c) else name
+        source = _season_value(name, c) or f"_{c}_row.{field}"
+        return F.expr(
+            f"CAST(CASE WHEN _{c}_row IS NOT NULL THEN coalesce({source}, 0) ELSE 0 END AS {dtype}) AS {name}"
+        )
+
+    return out.select(*keys, *[value(c, name) for c in categories for name in CATEGORY_COLUMNS[c]])
+
+
+def sum_of_rows(lists: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """What the wide rows of each player-season add up to, without making them.
+
+    A category's row stands beside every combination of the other categories'
+    rows, so its values count that many times. games is the largest line count
+    of a combination: each count times the combinations it is the largest of.
+    """
+
+    def product(factors: Iterable[str]) -> str:
+        return " * ".join(factors)
+
+    def rows(c: str) -> str:
+        return f"CAST(greatest(size(_{c}), 1) AS BIGINT)"
+
+    def total(name: str) -> str:
+        category = next(c for c in MERGE_ORDER if name in CATEGORY_COLUMNS[c])
+        shared = _season_value(name, category)
+        if shared:
+            own = f"CAST(coalesce({shared}, 0) AS BIGINT) * size(_{category})"
         else:
-            field = "n" if name == spec.GAMES_COLUMNS.get(c) else name
-            return F.expr(f"CAST(coalesce(_{c}_row.{field}, 0) AS {dtype}) AS {name}")
-        return F.expr(f"CAST(CASE WHEN {present} THEN coalesce({source}, 0) ELSE 0 END AS {dtype}) AS {name}")
+            own = f"aggregate(_{category}, 0L, (acc, e) -> acc + CAST(coalesce(e.{name}, 0) AS BIGINT))"
+        return f"{own} * {product(rows(c) for c in MERGE_ORDER if c != category)} AS {name}"
 
-    return out.select(*PLAYER_SEASON, *[value(c, name) for c in categories for name in CATEGORY_COLUMNS[c]])
+    def games() -> str:
+        counts = [f"_{name}" for name in spec.GAMES_COLUMNS.values()]
+
+        def combinations(test: str) -> str:
+            return product(f"CAST(size(filter({c}, n -> n {test} most)) AS BIGINT)" for c in counts)
+
+        return (
+            f"aggregate(array_distinct(concat({', '.join(counts)})), 0L, (acc, most) -> acc + most *"
+            f" ({combinations('<=')} - {combinations('<')}))"
+            f" * {product(rows(c) for c in MERGE_ORDER if c not in spec.GAMES_COLUMNS)} AS games"
+        )
+
+    counted = lists.selectExpr("*", *[
+        f"CASE WHEN size(_{c}) = 0 THEN array(0L) ELSE transform(_{c}, e -> e.n) END AS _{name}"
+        for c, name in spec.GAMES_COLUMNS.items()
+    ])
+    return counted.selectExpr(*PLAYER_SEASON, *[games() if m == "games" else total(m) for m in measures])
 
 
 def category_rows(clean_lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The rows of the given categories, combined per player-season."""
-    return pair_category_rows(clean_lines, categories)
+    return expand_lists(category_lists(clean_lines, categories), categories)
 
 
 def _single_category(clean_lines: DataFrame, category: str, columns: Sequence[str]) -> DataFrame:
@@ -368,11 +418,6 @@ MERGE_ORDER = (
 )
 
 
-def merged_category_rows(clean_lines: DataFrame) -> DataFrame:
-    """Every category side by side, with every column, before truncation."""
-    return pair_category_rows(clean_lines, MERGE_ORDER)
-
-
 MERGE_CATEGORIES_COLUMNS = (
     "pass_games",
     "rush_games",
@@ -394,7 +439,7 @@ def merge_categories(clean_lines: DataFrame) -> DataFrame:
 
     Rows multiply when several categories split. Values are not yet truncated.
     """
-    return merged_category_rows(clean_lines).select(*PLAYER_SEASON, *MERGE_CATEGORIES_COLUMNS)
+    return category_rows(clean_lines, MERGE_ORDER).select(*PLAYER_SEASON, *MERGE_CATEGORIES_COLUMNS)
 
 
 PLAYER_SEASON_MEASURES = (
@@ -437,35 +482,41 @@ PLAYER_SEASON_MEASURES = (
 PLAYER_SEASONS_COLUMNS = ("player_id", "season", "name", "school", *PLAYER_SEASON_MEASURES, "games")
 
 
-def season_rows(clean_lines: DataFrame) -> DataFrame:
-    """Merged rows with every measure truncated toward zero and games played.
+def player_seasons(clean_lines: DataFrame) -> DataFrame:
+    """The wide player-season table, once per name and school used that season.
 
-    Truncation follows the season sum (2.5 sacks become 2), never a line.
-    games is the largest of the five line counts; returns and fumbles never
-    count, so a player with only those has 0.
+    A player with two names or two schools in a season gets the full season
+    values on each row. Every measure is truncated toward zero after the season
+    sum (2.5 sacks become 2), never on a line. games is the largest of the five
+    line counts; returns and fumbles never count, so a player with only those
+    has 0.
+
+    Names and schools meet one compact row per player-season. The result is
+    dealt out by the full identity before its categories are combined, so an id
+    shared by many names spreads over all tasks.
     """
-    merged = merged_category_rows(clean_lines)
-    return merged.selectExpr(
-        *PLAYER_SEASON,
+    identity = [*PLAYER_SEASON, "name", "school"]
+    named = category_lists(clean_lines, MERGE_ORDER).join(player_identities(clean_lines), PLAYER_SEASON)
+    return expand_lists(named.repartition(*identity), MERGE_ORDER, identity).selectExpr(
+        "player_id", "season", "name", "school",
         *[f"CAST({m} AS BIGINT) AS {m}" for m in PLAYER_SEASON_MEASURES],
         f"greatest({', '.join(spec.GAMES_COLUMNS.values())}) AS games",
     )
 
 
-def player_seasons(clean_lines: DataFrame) -> DataFrame:
-    """The wide player-season table, once per name and school used that season.
+def player_games(clean_lines: DataFrame) -> DataFrame:
+    """Games played per player-season: the largest line count of a stat type that counts games.
 
-    A player with two names or two schools in a season gets the full season
-    values on each row. The rows stay partitioned by player-season, so only
-    the distinct identities are shuffled to meet them.
+    A player-season with only returns or fumbles has 0, one with only C/ATT
+    lines no row.
     """
-    identities = player_identities(clean_lines)
-    return season_rows(clean_lines).join(identities, PLAYER_SEASON, "inner").select(*PLAYER_SEASONS_COLUMNS)
-
-
-def player_games(clean_lines: DataFrame) -> DataFrame:
-    """Games played per player-season, split rows collapsed to their largest count."""
-    return season_rows(clean_lines).groupBy(*PLAYER_SEASON).agg(F.max("games").alias("games"))
+    counts = (
+        clean_lines.where(is_used(with_made_attempted=False))
+        .groupBy(*PLAYER_SEASON, "category", "stat_type")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    played = F.when(F.col("category").isin(*spec.GAMES_COLUMNS), F.col("lines")).otherwise(0)
+    return counts.groupBy(*PLAYER_SEASON).agg(F.max(played).alias("games"))
 
 
 def attach_identity(clean_lines: DataFrame) -> DataFrame:

@@ -166,32 +166,28 @@ def sum_by_team_game(clean_lines: DataFrame) -> DataFrame:
     )
 
 
-def team_player_reconciliation(clean_lines: DataFrame) -> DataFrame:
+def team_player_reconciliation(clean_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Team-games and measures whose team total differs from the sum over players.
 
-    Team totals come straight from the lines; player totals are first summed
-    per player and then per team-game. With consistent sums the result is
-    empty. Decimal totals may differ in the last bits by summation order, so
-    a difference must exceed a relative 1e-9 to count.
+    `totals` is a team_game_totals table to be checked, such as a stored one;
+    without it the totals come from the lines. Player totals are summed per
+    player and then per team-game. Values are whole or half numbers, whose sums
+    are exact in any order. A team-game that one side lacks counts as 0 there.
     """
     names = [m.name for m in spec.TEAM_MEASURES]
-    team = team_game_totals(clean_lines)
-    per_player = sum_team_measures(clean_lines, names, keys=[*TEAM_GAME, "player_id"])
-    players = per_player.groupBy(*TEAM_GAME).agg(*[F.sum(n).alias(n) for n in names])
-
-    def long_form(df: DataFrame, prefix: str, value_name: str) -> DataFrame:
-        cols = [F.col(prefix + n).cast("double").alias(n) for n in names]
-        return df.select(*TEAM_GAME, *cols).unpivot(TEAM_GAME, names, "measure", value_name)
-
-    team_long = long_form(team, "team_", "team_value")
-    player_long = long_form(players, "", "player_value")
-    joined = team_long.join(player_long, [*TEAM_GAME, "measure"], "full")
-    team_value = F.coalesce(F.col("team_value"), F.lit(0.0))
-    player_value = F.coalesce(F.col("player_value"), F.lit(0.0))
-    tolerance = F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(team_value))
-    return joined.where(F.abs(team_value - player_value) > tolerance).select(
-        *TEAM_GAME, "measure", team_value.alias("team_value"), player_value.alias("player_value")
-    )
+    team = team_game_totals(clean_lines) if totals is None else totals
+    players = sum_team_measures(clean_lines, names, keys=[*TEAM_GAME, "player_id"])
+    sides = team.select(*TEAM_GAME, *[f"team_{n}" for n in names]).unionByName(players.drop("player_id"), allowMissingColumns=True)
+
+    def side(column: str) -> Column:
+        return zero_if_null(F.sum(column), "double")
+
+    compared = sides.groupBy(*TEAM_GAME).agg(*[
+        F.struct(F.lit(n).alias("measure"), side(f"team_{n}").alias("team_value"), side(n).alias("player_value")).alias(n)
+        for n in names
+    ])
+    differing = F.filter(F.array(*names), lambda m: m["team_value"] != m["player_value"])
+    return compared.select(*TEAM_GAME, F.inline(differing))
 
 
 # DuckDB SQL stating the same tables; see gridiron.operators.lines. Casts inside

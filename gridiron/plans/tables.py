@@ -181,15 +181,15 @@ def attach_identity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def skill_mart(spark: SparkSession, source: str) -> DataFrame:
-    return marts.skill_mart(player_seasons(spark, source))
+    return marts.skill_mart_from_lines(clean_stat_lines(spark, source))
 
 
 def qb_mart(spark: SparkSession, source: str) -> DataFrame:
-    return marts.qb_mart(player_seasons(spark, source))
+    return marts.qb_mart_from_lines(clean_stat_lines(spark, source))
 
 
 def defense_mart(spark: SparkSession, source: str) -> DataFrame:
-    return marts.defense_mart(player_seasons(spark, source))
+    return marts.defense_mart_from_lines(clean_stat_lines(spark, source))
 
 
 # Receiver profiles.
@@ -258,7 +258,7 @@ def restrict_to_schedule(spark: SparkSession, source: str) -> DataFrame:
         "week",
         "fetched_at",
         "error",
-        F.coalesce(F.size("teams"), F.lit(0)).cast("int").alias("teams_count"),
+        F.when(F.col("teams").isNull(), 0).otherwise(F.size("teams")).cast("int").alias("teams_count"),
     )
 
 
