@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron import spec
+from gridiron.sources.schemas import PAYLOAD_GAMES
 from gridiron.operators.lines import is_clean
 
 WEEK = list(spec.WEEK)
@@ -121,6 +122,33 @@ def payload_lines(payloads: DataFrame) -> DataFrame:
     ).where(is_clean())
 
 
+def parse_payload_files(files: DataFrame) -> DataFrame:
+    """Each payload file's games, null unless its text is one complete JSON array.
+
+    The array is parsed as the only field of an object, so that text after its
+    end is an error too. Files are dealt out first, as a few are very long.
+    """
+    text = F.btrim("payload", F.lit(" \t\r\n"))
+    framed = F.concat(F.lit('{"games":'), text, F.lit("}"))
+    games = F.when(text.startswith("[") & text.endswith("]"), F.from_json(framed, PAYLOAD_GAMES)["games"])
+    return files.repartition("file_id").select("file_id", *WEEK, "fetched_at", games.alias("games"))
+
+
+def payload_file_lines(parsed: DataFrame) -> DataFrame:
+    """Clean stat lines of parsed payload files, each game from the latest file that has it.
+
+    Of files fetched at the same time the largest file_id counts. Games without
+    an id can't be matched and all stay.
+    """
+    games = filter_postseason_weeks(parsed).select("file_id", *WEEK, "fetched_at", F.explode("games").alias("game")).select(
+        F.col("game.id").alias("game_id"), *WEEK, "fetched_at", F.lit(None).cast("string").alias("error"),
+        F.col("game.teams").alias("teams"), F.struct("fetched_at", "file_id").alias("file"),
+    )
+    latest = games.groupBy("game_id").agg(F.max("file").alias("latest"))
+    current = games.join(latest, "game_id", "left").where("game_id IS NULL OR file <=> latest")
+    return payload_lines(current)
+
+
 def ingest_box_scores(box_scores: DataFrame, schedules: DataFrame) -> DataFrame:
     """Clean flat stat lines of each scheduled week's latest successful fetch.
 

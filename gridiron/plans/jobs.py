@@ -16,12 +16,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridiron import spec
 from gridiron.operators import careers, ingest, marts
 from gridiron.operators.lines import CLEAN_LINES_CTE, clean_stat_lines
 from gridiron.operators.player_seasons import PLAYER_SEASONS_COLUMNS, player_seasons
 from gridiron.sources.tables import (
+    read_csv,
     read_stat_lines,
     read_written,
     write_csv,
@@ -88,10 +90,36 @@ def write_season_tables(spark: SparkSession, lines: DataFrame, root: str,
         stored[name] = read_written(spark, f"{root}/{name}", TABLE_COLUMNS[name], mart.schema)
     if csv_root is not None:
         for name, table in stored.items():
-            write_csv(table, f"{csv_root}/{name}")
+            write_csv(table.withColumnsRenamed(spec.PUBLISHED_NAMES), f"{csv_root}/{name}")
     return row_counts(spark, root, SEASON_TABLES)
 
 
+def read_published(spark: SparkSession, csv_root: str) -> DataFrame:
+    """The four published tables as one, with the table's name first and nulls for columns it lacks."""
+    types = {"season": "integer", "name": "string", "school": "string"}
+    out = None
+    for name, columns in TABLE_COLUMNS.items():
+        schema = T.StructType()
+        for c in columns:
+            schema.add(spec.PUBLISHED_NAMES.get(c, c), types.get(c, "long"))
+        table = read_csv(spark, f"{csv_root}/{name}", schema).toDF(*columns).select(F.lit(name).alias("table"), *columns)
+        out = table if out is None else out.unionByName(table, allowMissingColumns=True)
+    return out
+
+
+def load_payload_files(files: DataFrame, root: str) -> DataFrame:
+    """Turn landed payload files into stored stat lines and return them.
+
+    Files are parsed once. Those that can't be used are listed in
+    rejected_files and never stop the others.
+    """
+    parsed = ingest.parse_payload_files(files)
+    write_table(parsed, f"{root}/payloads")
+    parsed = read_written(files.sparkSession, f"{root}/payloads", parsed.columns, parsed.schema)
+    write_table(parsed.where("games IS NULL").drop("games"), f"{root}/rejected_files")
+    return _store_and_read(ingest.payload_file_lines(parsed).select(*spec.STAT_LINE_COLUMNS), f"{root}/stat_lines")
+
+
 def write_receiver_profile(spark: SparkSession, root: str) -> None:
     """Write the receiver profile from the stored skill mart."""
     skill = read_written(spark, f"{root}/skill_mart", MART_COLUMNS["skill_mart"])

@@ -35,6 +35,18 @@ def build_season_marts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def publish_season_csv(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the four season tables as headed CSV and return what a consumer reads there."""
+    folder = run_folder(spark, "publish_season_csv")
+    jobs.write_season_tables(spark, read_table(spark, source, "stat_lines"), folder, csv_root=f"{folder}/csv")
+    return jobs.read_published(spark, f"{folder}/csv")
+
+
+def ingest_json_payloads(spark: SparkSession, source: str) -> DataFrame:
+    """Stat lines of the raw weekly payload files."""
+    return jobs.load_payload_files(read_table(spark, source, "payload_files"), run_folder(spark, "ingest_json_payloads"))
+
+
 def _refreshed(spark: SparkSession, source: str, folder: str, seasons) -> DataFrame:
     """The source's stat lines with the chosen seasons replaced by freshly ingested ones.
 

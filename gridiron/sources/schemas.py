@@ -116,6 +116,21 @@ PLAYER_AGES = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("age", T.DoubleType())]
 )
 
+# One landed file of a week's raw payload per row, with its whole text.
+PAYLOAD_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("season_type", T.StringType()),
+        T.StructField("week", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+PAYLOAD_GAMES = T.StructType(
+    [T.StructField("games", T.ArrayType(T.StructType([T.StructField("id", T.LongType()), T.StructField("teams", TEAMS)])))]
+)
+
 BY_TABLE = {
     "stat_lines": STAT_LINES,
     "box_scores": BOX_SCORES,
@@ -123,4 +138,5 @@ BY_TABLE = {
     "ratings": RATINGS,
     "rosters": ROSTERS,
     "player_ages": PLAYER_AGES,
+    "payload_files": PAYLOAD_FILES,
 }

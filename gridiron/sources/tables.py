@@ -79,15 +79,21 @@ def read_written(spark: SparkSession, path: str, columns: Sequence[str], schema:
     return reader.parquet(path).select(*columns)
 
 
+#: Every value is quoted and lines end in a plain line feed, so that spaces, quotes and line breaks in names survive.
+CSV_OPTIONS = {
+    "header": True, "quoteAll": True, "escape": '"', "lineSep": "\n", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Publish a table as headed CSV, keeping leading and trailing spaces in names."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Publish a table as headed CSV. Null and empty text are written alike."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that write_csv published. Empty text is null."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(path)
 
 
 def read_stat_lines_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -100,6 +106,7 @@ def read_stat_lines_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(schemas.STAT_LINES)
         .option("header", True)
         .option("enforceSchema", False)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

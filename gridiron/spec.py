@@ -182,3 +182,24 @@ def check_category(category: str) -> str:
             f"unknown category {category!r}; expected one of {', '.join(CATEGORIES)}"
         )
     return category
+
+# Column names of the published CSV files, where they differ from the tables'.
+PUBLISHED_NAMES = {
+    "player_id": "id",
+    "school": "game.teams.school",
+    "carries": "statCAR",
+    "receptions": "statREC",
+    "pass_ints": "statINT",
+    "fumbles": "statFUM",
+    "team_carries": "team_statCAR",
+    "team_receptions": "team_statREC",
+    "punt_returns": "puntReturns",
+    "punt_return_yds": "puntReturns_yds",
+    "punt_return_tds": "puntReturns_tds",
+    "kick_returns": "kickReturns",
+    "kick_return_yds": "kickReturns_yds",
+    "kick_return_tds": "kickReturns_tds",
+    "def_int": "defINT",
+    **{f"{side}def_{t.lower().replace(' ', '_')}": f"{side}def{t}"
+       for side in ("", "team_") for t in ("PD", "QB HUR", "SACKS", "SOLO", "TD", "TFL", "TOT")},
+}

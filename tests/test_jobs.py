@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from gridiron import spec
 from gridiron.operators import lines as line_ops, marts, player_seasons as ps
 from gridiron.plans import jobs, runs
 from gridiron.sources import tables
@@ -84,7 +85,7 @@ def test_write_season_tables_counts_and_csv(spark, scratch_dir):
         spark, golden.lines(spark), root, csv_root=os.path.join(scratch_dir, "csv")).collect()}
     assert counts == {"player_seasons": 10, "skill_mart": 10, "qb_mart": 10, "defense_mart": 10}
     csv = spark.read.option("header", True).csv(os.path.join(scratch_dir, "csv", "skill_mart"))
-    assert csv.columns == list(jobs.MART_COLUMNS["skill_mart"])
+    assert csv.columns == [spec.PUBLISHED_NAMES.get(c, c) for c in jobs.MART_COLUMNS["skill_mart"]]
 
 
 def test_upsert_rewrites_only_touched_seasons(spark, scratch_dir):
