@@ -1,28 +1,25 @@
-"""Mixing sources to target weights in blocks of fixed length.
-
-The words of each source are laid end to end and cut into blocks. How many
-words a source gives follows from its weight, up to a number of repeats. Its
-slots are dealt over the output shards by a multinomial draw, and slot after
-slot takes the next block of a pseudorandom order of the source's blocks, a new
-order for every repeat. Slots meet blocks in one join by block number. Only
-numbers of blocks and words travel until the texts are cut.
+"""Mixing sources to target weights in whole documents.
+
+How many words a source gives follows from its weight, up to a number of
+repeats. The documents of each source are laid end to end in a pseudorandom
+order, and the source is read from the start, again and again, until it has
+given its words. So each repeat takes documents as they are, and only the last
+document of a source is cut short where its words are full. Every document
+taken is dealt to one of the output shards at random. Only numbers of words
+travel until the texts are joined.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.llm.tables import read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words of a block, documents that are numbered in one task, and words of an output shard.
-BLOCK = 64
+#: Documents that are numbered in one task, and words of an output shard.
 GROUP = 100_000
 SHARD = 1 << 24
 
@@ -53,83 +50,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], limit: int) -> Da
     )
 
 
-def lay_out(docs: DataFrame) -> DataFrame:
-    """Give each document (row, doc_id, source, size) the place of its first word in its source."""
+def lay_out(docs: DataFrame, seed: int) -> DataFrame:
+    """Give each document (row, doc_id, source, digest, size) the place of its first word in its source.
+
+    The order is pseudorandom and depends on ids and texts alone.
+    """
     groups = max(1, -(-docs.count() // GROUP))
-    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    docs = docs.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "digest"))
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("order"), F.lit(groups)))
     parts = docs.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(
         F.col("source").alias("of"), F.col("part").alias("in"), F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("before")
     )
-    within = Window.partitionBy("source", "part").orderBy("doc_id", "row").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "part").orderBy("order", "doc_id", "digest", "row").rowsBetween(Window.unboundedPreceding, -1)
     return (
         docs.withColumn("place", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in")))
         .withColumn("place", F.col("place") + F.col("before"))
-        .drop("part", "of", "in", "before")
-    )
-
-
-def permuted(index: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """Where a pseudorandom order of 0..count-1 puts each index."""
-    half = max(1, ((count - 1).bit_length() + 1) // 2)
-    mask = np.uint64((1 << half) - 1)
-    shift = np.uint64(half)
-
-    def rounds(x: np.ndarray) -> np.ndarray:
-        left, right = x >> shift, x & mask
-        for k in range(4):
-            h = (right + np.uint64(seed * 4 + k + 1)) * np.uint64(0x9E3779B97F4A7C15)
-            h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            left, right = right, left ^ ((h >> np.uint64(32)) & mask)
-        return (left << shift) | right
-
-    out = rounds(index.astype(np.uint64))
-    while len(outside := np.flatnonzero(out >= count)):
-        out[outside] = rounds(out[outside])
-    return out.astype(np.int64)
-
-
-def draw_slots(targets: DataFrame, shards: int, seed: int) -> DataFrame:
-    """source, copy, block, shard: which blocks each output shard takes."""
-
-    def seed_of(source: str | None, copy: int) -> int:
-        return zlib.crc32(f"{seed}/{copy}/{'' if source is None else '=' + source}".encode())
-
-    def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for source, size, target in zip(frame["source"], frame["source_size"], frame["target"]):
-                source = None if pd.isna(source) else source
-                if not size:
-                    continue
-                blocks = -(-int(size) // BLOCK)
-                copies, rest = divmod(target, size)
-                slots = int(copies) * blocks + round(rest / BLOCK)
-                drawn = np.random.default_rng(seed_of(source, -1)).multinomial(slots, np.full(shards, 1 / shards))
-                yield pd.DataFrame({
-                    "source": pd.Series([source] * shards, dtype=object), "blocks": blocks, "shard": np.arange(shards),
-                    "first": np.cumsum(drawn) - drawn, "slots": drawn,
-                })
-
-    def slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                source = None if pd.isna(row.source) else row.source
-                for at in range(row.first, row.first + row.slots, 100_000):
-                    slot = np.arange(at, min(at + 100_000, row.first + row.slots))
-                    copy = slot // row.blocks
-                    for c in np.unique(copy).tolist():
-                        index = permuted(slot[copy == c] % row.blocks, row.blocks, seed_of(source, c))
-                        yield pd.DataFrame({
-                            "source": pd.Series([source] * len(index), dtype=object), "copy": c, "block": index, "shard": row.shard,
-                        })
-
-    return (
-        targets.mapInPandas(counts, "source string, blocks long, shard long, first long, slots long")
-        .filter("slots > 0")
-        .repartition("source", "shard")
-        .mapInPandas(slots, "source string, copy long, block long, shard long")
+        .drop("order", "part", "of", "in", "before")
     )
 
 
@@ -140,11 +79,12 @@ def mix_sources(
 
     Returns two tables. The documents have row (a number for each input row),
     doc_id, source, a digest of source and text, size in words (null: 0),
-    source_size and target. The spans
-    have row, copy, shard, start and length: the words of a document that a
-    shard takes, `copy` telling repeats apart. No word is taken more than
-    `limit` times. A null source is a source of its own; repeated rows are
-    documents of their own; empty tables give empty ones.
+    source_size and target. The takes have row, copy, shard and length: how many
+    words, from the first on, a shard takes of a document, `copy` telling
+    repeats apart. That is the whole document but for one take of each source at
+    most. No word is taken more than `limit` times. A null source is a source of
+    its own; repeated rows are documents of their own; documents without words
+    are not taken; empty tables give empty ones.
     """
     sizes = stored(docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -155,53 +95,50 @@ def mix_sources(
     ))
     targets = stored(source_targets(sizes, weights, limit))
     total = targets.agg(F.sum("source_size")).first()[0] or 0
-    slots = draw_slots(targets, max(1, round(total / SHARD)), seed)
-    last = F.floor((F.col("place") + F.col("size") - 1) / BLOCK)
-    pieces = lay_out(sizes).filter("size > 0").select(
-        "row", "source", "place", "size", F.explode(F.sequence(F.floor(F.col("place") / BLOCK), last)).alias("block")
-    )
-    start: Column = F.greatest(F.col("block") * BLOCK - F.col("place"), F.lit(0))
-    end = F.least((F.col("block") + 1) * BLOCK - F.col("place"), F.col("size"))
-    pieces = pieces.select("row", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("from"), "block", start.alias("start"), (end - start).alias("length"))
-    slots = slots.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("from"), "block", "copy", "shard")
-    spans = slots.join(pieces, ["from", "block"]).select("row", "copy", "shard", "start", "length")
+    shards = max(1, round(total / SHARD))
     t = targets.withColumnRenamed("source", "of")
-    documents = sizes.join(t, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    return documents, spans
+    of_source = F.col("source").eqNullSafe(F.col("of"))
+    # What the source still owes when its turn comes to the document in this repeat.
+    owed = F.round("target").cast("long") - F.col("copy") * F.col("source_size") - F.col("place")
+    takes = (
+        lay_out(sizes, seed).join(t, of_source)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(limit - 1).cast("long"))))
+        .select(
+            "row", "copy", F.pmod(F.xxhash64(F.lit(seed), "source", "copy", "place"), F.lit(shards)).alias("shard"),
+            F.least(owed, F.col("size")).alias("length"),
+        )
+        .filter("length > 0")
+    )
+    return sizes.join(t, of_source).drop("of"), takes
 
 
-def mixed_sizes(spans: DataFrame, documents: DataFrame) -> DataFrame:
+def mixed_sizes(takes: DataFrame, documents: DataFrame) -> DataFrame:
     """How many words the mix takes of each document, repeats counted."""
-    taken = spans.groupBy("row").agg(F.sum("length").alias("taken"))
+    taken = takes.groupBy("row").agg(F.sum("length").alias("taken"))
     return documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 
 
 def mixed_texts(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: int = 3, seed: int = 0) -> DataFrame:
-    """The mix as documents: one row for each repeat of a document, with the words taken.
+    """The mix as documents: one row for each repeat of a document.
 
-    A document taken whole keeps its text as it is. Where only some blocks are
-    taken, their words follow each other with the white space after them. The
+    A document taken whole keeps its text as it is. The one of each source that
+    may be cut short keeps its first words with the white space between them. The
     column n_chars, if there is one, is counted anew. Rows that repeat a
     document with its doc_id, source and text are each taken on their own, with
     the other columns of one of them.
     """
-    documents, spans = mix_sources(docs, weights, limit, seed)
-    taken = (
-        spans.groupBy("row", "copy")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"), F.sum("length").alias("words"))
-        .join(documents.select("row", "doc_id", "digest", "size"), "row")
-        .select(F.struct("doc_id", "digest", "spans", (F.col("words") == F.col("size")).alias("whole")).alias("taken"))
+    documents, takes = mix_sources(docs, weights, limit, seed)
+    taken = takes.join(documents.select("row", "doc_id", "digest", "size"), "row").select(
+        F.struct("doc_id", "digest", "length", (F.col("length") == F.col("size")).alias("whole")).alias("taken")
     )
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("source", "text").alias("key"))
     if not documents.groupBy("doc_id", "digest").count().filter("count > 1").isEmpty():
         rows = rows.groupBy("doc.doc_id", "key").agg(F.first("doc").alias("doc"))
     same = F.col("doc.doc_id").eqNullSafe(F.col("taken.doc_id")) & (F.col("key") == F.col("taken.digest"))
     parts = F.regexp_extract_all("doc.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(
-        F.flatten(F.transform("taken.spans", lambda s: F.slice(parts, (s["start"] + 1).cast("int"), s["length"].cast("int")))), ""
-    )
+    cut = F.array_join(F.slice(parts, F.lit(1), F.col("taken.length").cast("int")), "")
     text = F.when(F.col("taken.whole"), F.col("doc.text")).otherwise(cut)
     mixed = rows.join(taken, same).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
@@ -211,5 +148,5 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: in
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a mix of all sources of a folder takes of each document."""
-    documents, spans = mix_sources(read_table(spark, sf_dir, "documents"))
-    return mixed_sizes(spans, documents)
+    documents, takes = mix_sources(read_table(spark, sf_dir, "documents"))
+    return mixed_sizes(takes, documents)

@@ -211,8 +211,17 @@ def test_mix_meets_targets(spark, nothing):
     assert by_source.target.sum() == pytest.approx(taken["size"].sum())
     assert mixing.mixed_texts(docs).select(F.sum(F.size(F.split("text", " +")))).first()[0] == pytest.approx(taken.taken.sum(), abs=64)
     assert mixing.mixed_texts(nothing).count() == 0
-    order = mixing.permuted(np.arange(1000), 1000, 3)
-    assert sorted(order.tolist()) == list(range(1000))
+
+
+def test_mix_takes_whole_documents(spark):
+    """Long and short texts; each source may cut one take short, at its end."""
+    texts = {i: " ".join(prose(i, 30 + i * 37 % 900)) for i in range(120)}
+    docs = spark.createDataFrame([(i, t, "en", "abc"[i % 3], "x") for i, t in texts.items()], SCHEMA)
+    mixed = mixing.mixed_texts(docs).collect()
+    assert all(texts[r.doc_id].startswith(r.text) for r in mixed)
+    cut = [r.source for r in mixed if r.text != texts[r.doc_id]]
+    assert len(cut) == len(set(cut))
+    assert len({r.doc_id for r in mixed if r.source == "c"}) < 40
 
 
 def test_quality(spark, docs, nothing):
