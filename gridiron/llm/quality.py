@@ -3,7 +3,8 @@
 Statistics are counted once over the whole texts. For each language and source
 a minimum-covariance-determinant estimate says where most documents lie and how
 they spread, without being drawn towards the odd ones: the closest share of the
-documents gives a new centre and covariance, again and again. Documents too far
+documents gives a new centre and covariance, again and again. Small groups are
+judged by the estimate for their whole language, or for all documents. Documents too far
 out by Mahalanobis distance are rejected. All of it is DataFrame work; only one
 row for each group travels back to the documents.
 """
@@ -140,7 +141,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     base_failed marks texts of fewer than 50 words and those with more than half
     of their words in repeated three-word runs. The others are kept unless they
-    lie too far from the rest of their language and source. Null languages and
+    lie too far from the rest of their language and source, or of their whole
+    language or all documents where those are too few. Null languages and
     sources form groups of their own; repeated rows are judged alike; an empty
     table gives an empty result.
 
@@ -155,8 +157,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     languages = sizes.groupBy("lang_key").agg(F.sum("count").alias("lang_count"))
     grouping = F.when(F.col("count") >= LEAST, F.concat("lang_key", F.lit("\n"), "source_key")).when(F.col("lang_count") >= LEAST, F.col("lang_key")).otherwise("*")
     groupings = stored(sizes.join(languages, "lang_key").select("lang_key", "source_key", grouping.alias("grouping")))
+    # A wider grouping that some documents are judged with is estimated from all that belong to it.
+    wider = F.array(F.concat("lang_key", F.lit("\n"), "source_key"), F.col("lang_key"), F.lit("*"))
+    members = groupings.select("lang_key", "source_key", F.explode(wider).alias("grouping")).join(
+        groupings.select("grouping").distinct(), "grouping", "left_semi"
+    )
+    points = stored(
+        judged.filter("NOT base_failed").join(members, ["lang_key", "source_key"]).select("grouping", *(f"x{i}" for i in SIDES))
+    )
     judged = judged.join(groupings, ["lang_key", "source_key"], "left")
-    points = judged.filter("NOT base_failed").select("grouping", *(f"x{i}" for i in SIDES))
     far = _distance(judged.join(robust_estimates(points), "grouping", "left"))
     distance = F.when(~F.col("base_failed"), F.col("d2") / F.col("unit"))
     return far.select(

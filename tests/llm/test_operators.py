@@ -234,6 +234,15 @@ def test_quality(spark, docs, nothing):
     assert quality.judge_quality(nothing).count() == 0
 
 
+def test_quality_judges_small_sources_with_their_language(spark):
+    """Junk that fills a small source, or has no language, is as far out as it would be in a large one."""
+    clean = [(i, " ".join(prose(i, 100)), "en", "a", "x") for i in range(300)]
+    junk = " ".join(w + "%%%" for w in prose(9, 100))
+    odd = [(900 + i, junk, "en", "b", "x") for i in range(20)] + [(950, junk, None, "c", "x"), (951, " ".join(prose(7, 100)), None, "c", "x")]
+    found = by_id(quality.judge_quality(spark.createDataFrame([*clean, *odd], SCHEMA)))
+    assert [i for i, r in found.items() if not r.kept] == [*range(900, 920), 950]
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = random.Random(6)
     insults = [*toxicity.INSULTS, *toxicity.CONTEMPT]
