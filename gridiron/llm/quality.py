@@ -23,7 +23,8 @@ LEAST = 200
 #: Share of the documents that the estimate rests on, and the number of its steps.
 CORE, STEPS = 0.75, 4
 #: The least standard deviation in each dimension, as many texts agree exactly in some.
-LEAST_SPREAD = (0.1, 0.05, 0.15, 0.15)
+#: With the last, two fifths of repeated words are too many among texts that repeat none.
+LEAST_SPREAD = (0.1, 0.05, 0.15, 0.11)
 #: Squared distances in four dimensions: the median, and what one clean document in a million exceeds.
 MEDIAN, FARTHEST = 3.357, 33.4
 

@@ -243,6 +243,15 @@ def test_quality_judges_small_sources_with_their_language(spark):
     assert [i for i, r in found.items() if not r.kept] == [*range(900, 920), 950]
 
 
+def test_quality_rejects_texts_for_repetition_alone(spark):
+    """45 of 100 words lie in repeated runs: below the fixed limit, but the others repeat none."""
+    clean = [(i, " ".join(prose(i, 100)), "en", "a", "x") for i in range(300)]
+    repeating = " ".join([*prose(900, 55), *prose(901, 3) * 15])
+    found = by_id(quality.judge_quality(spark.createDataFrame([*clean, (900, repeating, "en", "a", "x")], SCHEMA)))
+    assert found[900].n_repeat_words == 45 and not found[900].base_failed
+    assert [i for i, r in found.items() if not r.kept] == [900]
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = random.Random(6)
     insults = [*toxicity.INSULTS, *toxicity.CONTEMPT]
