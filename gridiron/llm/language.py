@@ -2,8 +2,8 @@
 
 1. Counts of byte triples in documents of known language, added up over tasks,
    give each page a likelihood for every language.
-2. Where texts decide clearly, grouped counts show how often pages in a language
-   declare each markup language and lie under each address suffix.
+2. Where texts decide clearly, grouped counts show which languages go with each
+   declared markup language and each address suffix. Other pages aren't counted.
 3. The same counts by host give priors. A host with few pages leans on its
    parent domain, and that on all pages.
 4. The logarithms are added up, and the best sum wins.
@@ -26,6 +26,8 @@ TRIPLES = 1 << 16
 MOST_TRIPLES = 50.0
 #: Pages that an estimate further up counts as.
 LEAN = 4.0
+#: A text decides clearly if its best language is so many times as likely as the second.
+CLEAR = 100.0
 TEXTS_AT_ONCE = 256
 
 
@@ -61,7 +63,7 @@ def page_texts(html: Column) -> Column:
 
 
 def _by_language(n: int, name: str = "text_language") -> Column:
-    return F.array(*(F.sum((F.col(name) == i).cast("double")) for i in range(n)))
+    return F.array(*(F.count_if(F.col(name) == i).cast("double") for i in range(n)))
 
 
 def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     null for all pages.
 
     Returns page_id, host, declared (the markup's language or null), suffix,
-    text_language (by the text alone), language and chance.
+    text_language (by the text alone, null where it doesn't decide clearly),
+    language and chance.
     """
     languages = sorted(row[0] for row in documents.select("lang").dropna().distinct().collect())
     host, _ = split_url(F.col("url"))
@@ -95,7 +98,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
         for batch in batches:
             scores = []
             for text in batch.column("text"):
-                triples = _triples(text.as_py())
+                triples = _triples(" ".join(text.as_py().split()))  # white space left by tags is no evidence
                 score = shares[triples].sum(axis=0, dtype=float)
                 score *= min(1.0, MOST_TRIPLES / max(1, len(triples)))
                 scores.append(score - score.max())
@@ -103,31 +106,33 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
 
     kind = pages.schema["page_id"].dataType.simpleString()
     n = len(languages)
+    ranked = F.sort_array("evidence", asc=False)
+    clear = F.get(ranked, F.lit(0)) - F.get(ranked, F.lit(1)) >= float(np.log(CLEAR))
     judged = stored(
         pages.mapInArrow(likelihoods, f"page_id {kind}, host string, declared string, evidence array<double>")
-        .withColumn("text_language", F.array_position("evidence", F.array_max("evidence")).cast("int") - 1)
+        .withColumn("text_language", F.when(clear, F.array_position("evidence", F.array_max("evidence")).cast("int") - 1))
         .withColumn("suffix", F.regexp_extract("host", r"[^.]*$", 0))
         .withColumn("domain", F.regexp_extract("host", r"[^.]*\.?[^.]*$", 0))
     )
 
-    def log_given_language(column: str) -> DataFrame:
-        """log P(value | language), smoothed, for every value of a column."""
-        values = judged.groupBy(column).agg(_by_language(n).alias("seen"))
-        totals = judged.agg(_by_language(n)).first()[0] or [0.0] * n
-        total = F.array(*map(F.lit, totals))
-        return values.select(column, F.zip_with("seen", total, lambda s, t: F.log((s + 0.5) / (t + 10))).alias(f"{column}_evidence"))
-
-    everywhere = judged.agg(_by_language(n)).first()[0] or [0.0] * n
-    share = [(x + 1) / (sum(everywhere) + n) for x in everywhere]
+    everywhere = judged.agg(_by_language(n)).first()[0]
+    share = F.array(*(F.lit((x + 1) / (sum(everywhere) + n)) for x in everywhere))
 
     def smoothed(seen: str, above: Column) -> Column:
         size = F.aggregate(seen, F.lit(0.0), lambda a, x: a + x)
         return F.zip_with(seen, above, lambda s, p: (s + LEAN * p) / (size + LEAN))
 
+    def log_given_language(column: str) -> DataFrame:
+        """log P(value | language) up to a constant for every value of a column; 0 for one that no clear page has."""
+        values = judged.groupBy(column).agg(_by_language(n).alias("seen"))
+        return values.select(
+            column, F.zip_with(smoothed("seen", share), share, lambda given, p: F.log(given / p)).alias(f"{column}_evidence")
+        )
+
     hosts = judged.groupBy("domain", "host").agg(_by_language(n).alias("seen"))
     domains = hosts.groupBy("domain").agg(F.array(*(F.sum(F.get("seen", F.lit(i))) for i in range(n))).alias("domain_seen"))
     priors = hosts.join(domains, "domain").select(
-        "host", smoothed("seen", smoothed("domain_seen", F.array(*map(F.lit, share)))).alias("prior")
+        "host", smoothed("seen", smoothed("domain_seen", share)).alias("prior")
     )
 
     def add(a: str | Column, b: str | Column) -> Column:

@@ -274,6 +274,18 @@ def test_language_weighs_all_evidence(spark):
     assert len(found) == 42
 
 
+def test_pages_without_text_do_not_vote(spark):
+    """Most pages are English; those without text name no language and take the most common one."""
+    texts = {"en": "the house and the garden of the king", "de": "das haus und der garten des königs"}
+    known = spark.createDataFrame([(t, lang) for lang, t in texts.items()] * 20, "text string, lang string")
+    pages = [(i, f"http://{lang}{i}.net/", f"<html lang='{lang}'><p>{texts[lang]}</p></html>") for i, lang in enumerate(["en", "en", "de"] * 20)]
+    empty = [None, "<html>\n <script>das = der</script>\n <p> </p>\n</html>"]
+    pages += [(100 + i, f"http://new{i % 7}.org/{i}", empty[i % 2]) for i in range(80)]
+    found = language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), known).collect()
+    assert {(r.text_language, r.language) for r in found if r.page_id >= 100} == {(None, "en")}
+    assert all(r.language == r.text_language == r.declared for r in found if r.page_id < 100)
+
+
 def test_pipeline_columns(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = data_dir("sf0.001")
