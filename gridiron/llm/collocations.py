@@ -34,7 +34,7 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 GAP = b"\xff"
 CLEANED = bytes.maketrans(ENDS + string.ascii_uppercase.encode(), GAP * len(ENDS) + string.ascii_lowercase.encode())
 #: Words that are encoded as one array.
-LETTERS_AT_ONCE = 2_000_000
+LETTERS_AT_ONCE = 500_000
 #: Parts that each language's phrases are ranked in before its best are.
 RANKING_PARTS = 64
 
