@@ -2,12 +2,15 @@
 
 from gridiron.functions.values import (
     attempted,
+    attempted_sql,
     decimal_value,
     finite_or_null,
     games_played,
     ieee_divide,
     integer_value,
     made,
+    made_sql,
+    number_sql,
     sql_string,
     sql_strings,
     stat_value,
@@ -16,12 +19,15 @@ from gridiron.functions.values import (
 
 __all__ = [
     "attempted",
+    "attempted_sql",
     "decimal_value",
     "finite_or_null",
     "games_played",
     "ieee_divide",
     "integer_value",
     "made",
+    "made_sql",
+    "number_sql",
     "sql_string",
     "sql_strings",
     "stat_value",

@@ -6,7 +6,7 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron import spec
@@ -18,27 +18,47 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def made(stat: str | Column = "stat") -> Column:
+def number_sql(text: str, dtype: str) -> str:
+    """SQL for a text expression as a number. Text that is no number is an error.
+
+    Casts already fail in sessions with ANSI rules, the default. Elsewhere they
+    would give null or drop decimals, so the failure is written out.
+    """
+    if SparkSession.active().conf.get("spark.sql.ansi.enabled") == "true":
+        return f"CAST({text} AS {dtype})"
+    failure = f"raise_error(concat('not a number: ', {text}))"
+    return f"coalesce(try_cast({text} AS {dtype}), CASE WHEN {text} IS NOT NULL THEN CAST({failure} AS {dtype}) END)"
+
+
+def made_sql(stat: str = "stat") -> str:
+    return number_sql(f"split_part({stat}, '/', 1)", "BIGINT")
+
+
+def attempted_sql(stat: str = "stat") -> str:
+    return number_sql(f"split_part({stat}, '/', 2)", "BIGINT")
+
+
+def made(stat: str = "stat") -> Column:
     """The 'made' half of 'made/attempted' text, as a long."""
-    return F.split_part(_col(stat), F.lit("/"), F.lit(1)).cast("long")
+    return F.expr(made_sql(stat))
 
 
-def attempted(stat: str | Column = "stat") -> Column:
+def attempted(stat: str = "stat") -> Column:
     """The 'attempted' half of 'made/attempted' text, as a long."""
-    return F.split_part(_col(stat), F.lit("/"), F.lit(2)).cast("long")
+    return F.expr(attempted_sql(stat))
 
 
-def integer_value(stat: str | Column = "stat") -> Column:
-    """A count or yardage. Under ANSI casting, text that is no integer is an error."""
-    return _col(stat).cast("long")
+def integer_value(stat: str = "stat") -> Column:
+    """A count or yardage. Text that is no integer is an error."""
+    return F.expr(number_sql(stat, "BIGINT"))
 
 
-def decimal_value(stat: str | Column = "stat") -> Column:
+def decimal_value(stat: str = "stat") -> Column:
     """A defensive value such as 1.5 sacks."""
-    return _col(stat).cast("double")
+    return F.expr(number_sql(stat, "DOUBLE"))
 
 
-def stat_value(category: str | Column = "category", stat: str | Column = "stat") -> Column:
+def stat_value(category: str | Column = "category", stat: str = "stat") -> Column:
     """A used line's number: decimal for defensive categories, else an integer.
 
     The cast runs only in the branch for the line's own category, so a value

@@ -11,7 +11,7 @@ than every number in Spark's max(), so a single season without receiving
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron import spec
@@ -79,13 +79,14 @@ def receiver_season_maxima(skill_mart: DataFrame) -> DataFrame:
     )
 
 
-def _peaks_of(maxima: DataFrame, receptions_above: int) -> DataFrame:
-    no_nan = F.lit(True)
+def _is_peak(receptions_above: int) -> Column:
+    """True for maxima with enough receptions and neither null nor NaN in any column."""
+    kept = F.col("receptions") > F.lit(receptions_above)
+    for c in (*PLAYER_NAME, *PEAK_MEASURES, *SHARES):
+        kept = kept & F.col(c).isNotNull()
     for c in SHARES:
-        no_nan = no_nan & ~F.isnan(F.col(c))
-    cols = (*PLAYER_NAME, *PEAK_MEASURES, *SHARES)
-    kept = maxima.where((F.col("receptions") > F.lit(receptions_above)) & no_nan).dropna(subset=list(cols))
-    return kept.select(*[F.col(c).alias(f"{c}_max") for c in cols])
+        kept = kept & ~F.isnan(F.col(c))
+    return kept
 
 
 def season_peaks(skill_mart: DataFrame, receptions_above: int = spec.PEAK_RECEPTIONS_ABOVE) -> DataFrame:
@@ -93,7 +94,8 @@ def season_peaks(skill_mart: DataFrame, receptions_above: int = spec.PEAK_RECEPT
 
     Rows with NaN in any column are dropped; infinities stay.
     """
-    return _peaks_of(receiver_season_maxima(skill_mart), receptions_above)
+    peaks = receiver_season_maxima(skill_mart).where(_is_peak(receptions_above))
+    return peaks.select(*[F.col(c).alias(f"{c}_max") for c in (*PLAYER_NAME, *PEAK_MEASURES, *SHARES)])
 
 
 def last_season(skill_mart: DataFrame) -> DataFrame:
@@ -114,26 +116,23 @@ def career_sums(skill_mart: DataFrame) -> DataFrame:
     return careers.select(*PLAYER_NAME, "last_season", *CAREER_SUMS_COLUMNS)
 
 
-def _careers_of(sums: DataFrame, last_season_after: int) -> DataFrame:
-    careers = with_shares(sums.where(F.col("last_season") > F.lit(last_season_after)))
-    cols = ("player_id", *CAREER_MEASURES, *SHARES)
-    return careers.select(*[F.col(c).alias(f"{c}_career") for c in cols])
-
-
 def career_totals(skill_mart: DataFrame, last_season_after: int = spec.CAREER_LAST_SEASON_AFTER) -> DataFrame:
     """Career sums and shares of those sums for careers ending after `last_season_after`.
 
     Columns are suffixed _career; the name, last season and team sums are
     dropped, so a player with k names gives k rows with the same id.
     """
-    return _careers_of(skill_mart.groupBy(*PLAYER_NAME).agg(*_career_sums(skill_mart)), last_season_after)
+    sums = skill_mart.groupBy(*PLAYER_NAME).agg(*_career_sums(skill_mart))
+    careers = with_shares(sums.where(F.col("last_season") > F.lit(last_season_after)))
+    return careers.select(*[F.col(c).alias(f"{c}_career") for c in ("player_id", *CAREER_MEASURES, *SHARES)])
 
 
 def receiver_profile(skill_mart: DataFrame) -> DataFrame:
     """Season peaks beside career totals, matched on the player id alone.
 
-    Peaks and career sums come from one grouping of the skill mart by
-    (player_id, name). Pass a stored mart: Spark computes it for each side.
+    The skill mart is grouped by name once. A player's names, of which there are
+    few, then meet in one row, and each name with a peak is paired with each
+    that has a career.
     """
     per_name = (
         with_shares(skill_mart)
@@ -144,13 +143,33 @@ def receiver_profile(skill_mart: DataFrame) -> DataFrame:
             F.max("season").alias("last_season"),
         )
     )
-    peaks = _peaks_of(per_name.select(*PLAYER_NAME, *PEAK_MEASURES, *SHARES), spec.PEAK_RECEPTIONS_ABOVE)
-    sums = per_name.select(
-        *PLAYER_NAME, "last_season", *[F.col(f"_sum_{m}").alias(m) for m in SKILL_MEASURES]
+    peak = F.struct(*[F.col(c).alias(f"{c}_max") for c in (*PLAYER_NAME, *PEAK_MEASURES, *SHARES)])
+    sums = F.struct(*[F.col(f"_sum_{m}").alias(m) for m in SKILL_MEASURES])
+    players = per_name.groupBy("player_id").agg(
+        F.collect_list(F.when(_is_peak(spec.PEAK_RECEPTIONS_ABOVE), peak)).alias("peaks"),
+        F.collect_list(F.when(F.col("last_season") > spec.CAREER_LAST_SEASON_AFTER, sums)).alias("careers"),
     )
-    careers = _careers_of(sums, spec.CAREER_LAST_SEASON_AFTER)
-    joined = peaks.join(careers, peaks["player_id_max"] == careers["player_id_career"], "inner")
-    return joined.drop("player_id_career")
+    pairs = players.select(F.explode("peaks").alias("peak"), "careers").select("peak", F.explode("careers").alias("career"))
+    careers = with_shares(pairs.select("peak", "career.*"))
+    return careers.select("peak.*", *[F.col(c).alias(f"{c}_career") for c in (*CAREER_MEASURES, *SHARES)])
+
+
+def name_key(name: str) -> Column:
+    """A name as people type it: without regard to case, outer white space, closing apostrophes and Unicode form.
+
+    Other accents, inner signs and suffixes still count. The key can be
+    compared and joined; it isn't meant to be read.
+    """
+    return F.collate(F.regexp_replace(name, r"^[\s\p{Z}]+|[\s\p{Z}']+$", ""), "UNICODE_CI")
+
+
+def prospect_profile(ages: DataFrame, profile: DataFrame) -> DataFrame:
+    """Hand-typed prospects and their ages beside the receiver profiles of that name.
+
+    A prospect without a profile stays, with nulls. Repeats on either side each count.
+    """
+    prospects = ages.select("name", "age", name_key("name").alias("key"))
+    return prospects.join(profile.withColumn("key", name_key("name_max")), "key", "left").drop("key")
 
 
 # DuckDB SQL stating the same tables; see gridiron.operators.lines. DuckDB's
@@ -217,6 +236,11 @@ RECEIVER_PROFILE_SQL = f"""WITH {CAREER_CTES}
 SELECT p.*, c.* EXCLUDE (player_id_career)
 FROM peaks p JOIN careers c ON p.player_id_max = c.player_id_career"""
 
+PROSPECT_PROFILE_SQL = f"""WITH profile AS ({RECEIVER_PROFILE_SQL})
+SELECT a.name, CAST(a.age AS DOUBLE) AS age, p.* FROM player_ages a LEFT JOIN profile p
+  ON lower(nfc_normalize(regexp_replace(a.name, '^\\s+|[\\s'']+$', '', 'g')))
+   = lower(nfc_normalize(regexp_replace(p.name_max, '^\\s+|[\\s'']+$', '', 'g')))"""
+
 SQL_BY_TABLE = {
     "receiver_season_shares": RECEIVER_SEASON_SHARES_SQL,
     "receiver_season_maxima": RECEIVER_SEASON_MAXIMA_SQL,

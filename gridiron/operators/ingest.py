@@ -55,28 +55,28 @@ def reject_bad_payloads(box_scores: DataFrame) -> DataFrame:
     return box_scores.where(is_rejected()).select("season", "season_type", "week", "fetched_at", "error")
 
 
-def flatten_box_scores(box_scores: DataFrame) -> DataFrame:
+def flatten_box_scores(box_scores: DataFrame, carried: list[str] = PAYLOAD_KEYS) -> DataFrame:
     """One row per athlete entry, with game, school, category and stat type carried along.
 
     Rows with null teams, and teams with null categories, give nothing. Text
-    is unchanged and repeated entries stay.
+    is unchanged and repeated entries stay. `carried` names the columns that come along.
     """
-    teams = box_scores.select(*PAYLOAD_KEYS, F.explode("teams").alias("t"))
+    teams = box_scores.select(*carried, F.explode("teams").alias("t"))
     categories = teams.select(
-        *PAYLOAD_KEYS, F.col("t.school").alias("school"), F.explode("t.categories").alias("c")
+        *carried, F.col("t.school").alias("school"), F.explode("t.categories").alias("c")
     )
     types = categories.select(
-        *PAYLOAD_KEYS, "school", F.col("c.name").alias("category"), F.explode("c.types").alias("y")
+        *carried, "school", F.col("c.name").alias("category"), F.explode("c.types").alias("y")
     )
     athletes = types.select(
-        *PAYLOAD_KEYS,
+        *carried,
         "school",
         "category",
         F.col("y.name").alias("stat_type"),
         F.explode("y.athletes").alias("a"),
     )
     return athletes.select(
-        *PAYLOAD_KEYS,
+        *carried,
         "school",
         "category",
         "stat_type",

@@ -532,8 +532,9 @@ def category_stats(clean_lines: DataFrame, category: str, team_level: bool,
                    stat_types: Sequence[str] | None = None) -> DataFrame:
     """Every stat type of fumbles, interceptions or defence pivoted into columns.
 
-    At team level one row per team-game; at player level one row per
-    player-season and line count (`games`), as in the per-category tables.
+    At team level one row per team-game, null for a type it has no line of; at
+    player level one row per player-season and line count (`games`), 0 for such
+    a type, as in the per-category tables.
     Pass `stat_types` to fix the columns; otherwise the types present are
     discovered. Values are doubles for defence and longs otherwise.
     """
@@ -542,7 +543,8 @@ def category_stats(clean_lines: DataFrame, category: str, team_level: bool,
     dtype = "double" if category in spec.DECIMAL_CATEGORIES else "long"
     values = cast_stat_values(clean_lines.where(F.col("category") == F.lit(category)))
     if team_level:
-        grouped = values.groupBy(*TEAM_GAME)
+        # A sum is null only where the team-game has no line of the type.
+        grouped = values.withColumn("value", zero_if_null(F.col("value"), dtype)).groupBy(*TEAM_GAME)
     else:
         totals = sum_count_by_player_season(clean_lines, [category])
         values = totals.withColumnRenamed("total", "value")
@@ -551,6 +553,8 @@ def category_stats(clean_lines: DataFrame, category: str, team_level: bool,
         F.sum("value")
     )
     keys = TEAM_GAME if team_level else [*PLAYER_SEASON, "games"]
+    if team_level:
+        return pivoted
     return pivoted.select(
         *keys,
         *[zero_if_null(F.col(f"`{c}`"), dtype).alias(c) for c in pivoted.columns if c not in keys],

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.functions import integer_value, sql_string, zero_if_null
+from gridiron.functions import attempted_sql, integer_value, made_sql, number_sql, sql_string, zero_if_null
 from gridiron.operators.lines import CLEAN_LINES_CTE, LINE_CTES, cast_stat_values, is_used
 
 TEAM_GAME = list(spec.TEAM_GAME)
@@ -23,10 +23,10 @@ TEAM_GAME = list(spec.TEAM_GAME)
 
 def _measure_value(m: spec.TeamMeasure) -> str:
     if m.part == "made":
-        return "CAST(split_part(stat, '/', 1) AS BIGINT)"
+        return made_sql()
     if m.part == "attempted":
-        return "CAST(split_part(stat, '/', 2) AS BIGINT)"
-    return "CAST(stat AS DOUBLE)" if m.is_decimal else "CAST(stat AS BIGINT)"
+        return attempted_sql()
+    return number_sql("stat", "DOUBLE" if m.is_decimal else "BIGINT")
 
 
 def _measure_sum(m: spec.TeamMeasure, alias: str) -> Column:

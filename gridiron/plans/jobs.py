@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridiron import spec
-from gridiron.operators import careers, ingest, marts
+from gridiron.operators import careers, corrections, ingest, marts
 from gridiron.operators.lines import CLEAN_LINES_CTE, clean_stat_lines
 from gridiron.operators.player_seasons import PLAYER_SEASONS_COLUMNS, player_seasons
 from gridiron.sources.tables import (
     read_csv,
     read_stat_lines,
     read_written,
+    rewrite_in_place,
     write_csv,
     write_partitions,
     write_table,
@@ -107,19 +108,30 @@ def read_published(spark: SparkSession, csv_root: str) -> DataFrame:
     return out
 
 
+def store_parsed_files(files: DataFrame, root: str) -> DataFrame:
+    """Parse landed payload files once, store their games and return them."""
+    parsed = ingest.parse_payload_files(files)
+    write_table(parsed, f"{root}/payloads")
+    return read_written(files.sparkSession, f"{root}/payloads", parsed.columns, parsed.schema)
+
+
 def load_payload_files(files: DataFrame, root: str) -> DataFrame:
     """Turn landed payload files into stored stat lines and return them.
 
     Files are parsed once. Those that can't be used are listed in
     rejected_files and never stop the others.
     """
-    parsed = ingest.parse_payload_files(files)
-    write_table(parsed, f"{root}/payloads")
-    parsed = read_written(files.sparkSession, f"{root}/payloads", parsed.columns, parsed.schema)
+    parsed = store_parsed_files(files, root)
     write_table(parsed.where("games IS NULL").drop("games"), f"{root}/rejected_files")
     return _store_and_read(ingest.payload_file_lines(parsed).select(*spec.STAT_LINE_COLUMNS), f"{root}/stat_lines")
 
 
+def repair_stored_lines(spark: SparkSession, stored_path: str, staging: str) -> DataFrame:
+    """Rid the stored lines of repeated loads, keeping each line's latest one. Returns the stored lines."""
+    rewrite_in_place(spark, stored_path, staging, corrections.latest_loads)
+    return read_stat_lines(spark, stored_path)
+
+
 def write_receiver_profile(spark: SparkSession, root: str) -> None:
     """Write the receiver profile from the stored skill mart."""
     skill = read_written(spark, f"{root}/skill_mart", MART_COLUMNS["skill_mart"])

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.plans import jobs
+from gridiron.operators import careers, corrections
+from gridiron.plans import jobs, tables
 from gridiron.sources.storage import run_folder
-from gridiron.sources.tables import read_table
+from gridiron.sources.tables import read_table, read_written, write_table
 
 
 def _inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -47,6 +48,27 @@ def ingest_json_payloads(spark: SparkSession, source: str) -> DataFrame:
     return jobs.load_payload_files(read_table(spark, source, "payload_files"), run_folder(spark, "ingest_json_payloads"))
 
 
+def stat_corrections(spark: SparkSession, source: str) -> DataFrame:
+    """What each later payload file changed in the games it holds."""
+    files = read_table(spark, source, "payload_files")
+    return corrections.stat_corrections(jobs.store_parsed_files(files, run_folder(spark, "stat_corrections")))
+
+
+def repair_stored_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The stored stat lines after each repeated load has given way to the latest."""
+    folder = run_folder(spark, "repair_stored_lines")
+    jobs.store_stat_lines(read_table(spark, source, "stat_lines"), f"{folder}/stat_lines")
+    return jobs.repair_stored_lines(spark, f"{folder}/stat_lines", f"{folder}/staging")
+
+
+def prospect_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Write the prospects and their ages beside their receiver profiles."""
+    folder = run_folder(spark, "prospect_profile")
+    table = careers.prospect_profile(tables.load_player_ages(spark, source), tables.receiver_profile(spark, source))
+    write_table(table, f"{folder}/prospects")
+    return read_written(spark, f"{folder}/prospects", table.columns, table.schema)
+
+
 def _refreshed(spark: SparkSession, source: str, folder: str, seasons) -> DataFrame:
     """The source's stat lines with the chosen seasons replaced by freshly ingested ones.
 

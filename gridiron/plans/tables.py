@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.operators import careers, ingest, lines, marts, player_seasons as ps, reports, team_games as tg
+from gridiron.operators import careers, ingest, lines, marts, opponents, player_seasons as ps, reports, team_games as tg
 from gridiron.sources.tables import load_player_ages as _load_player_ages
 from gridiron.sources.tables import read_table
 
@@ -275,13 +275,19 @@ def load_player_ages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def category_stats_team_level(spark: SparkSession, source: str) -> DataFrame:
-    """Every defensive stat type pivoted into columns per team-game, null stats counting as 0."""
-    defensive = clean_stat_lines(spark, source).fillna("0", ["stat"])
-    table = ps.category_stats(defensive, spec.DEFENSIVE, team_level=True)
+    """Every defensive stat type pivoted into columns per team-game; null where it has no such line."""
+    table = ps.category_stats(clean_stat_lines(spark, source), spec.DEFENSIVE, team_level=True)
     keys = ("season", "game_id", "school")
     return table.toDF(*(c if c in keys else "def_" + c.lower().replace(" ", "_") for c in table.columns))
 
 
+def opponent_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """Mean rating of the opponents behind each player-season and skill category."""
+    return opponents.opponent_ratings(
+        clean_stat_lines(spark, source), schedules(spark, source), read_table(spark, source, "ratings")
+    )
+
+
 def season_leaders(spark: SparkSession, source: str) -> DataFrame:
     """The leading receivers of every season by each team share."""
     return reports.season_leaders(receiver_season_shares(spark, source))

@@ -8,8 +8,11 @@ tables are published as headed CSV.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import contextlib
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,9 +56,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("s
     Dynamic partition overwrite makes the write idempotent: rerunning it after
     a stop rewrites the same partitions with the same rows. A partition with
     no rows in `df` is left as it was, so an empty result never replaces data.
+    Rows are first brought together by partition, so the number of files follows
+    the size of the data; large partitions are split over several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -63,13 +69,50 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("s
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table."""
+    """Replace a whole table, with its rows brought together by partition as in write_partitions."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+STEP_SCHEMA = "run string, step string, at timestamp"
+
+
+def _note_step(spark: SparkSession, staging: str, run: str, step: str) -> None:
+    row = spark.range(1).select(F.lit(run).alias("run"), F.lit(step).alias("step"), F.current_timestamp().alias("at"))
+    row.coalesce(1).write.mode("append").parquet(f"{staging}/steps")
+
+
+def rewrite_in_place(spark: SparkSession, path: str, staging: str, change: Callable[[DataFrame], DataFrame],
+                     partition_by: Sequence[str] = ("season",)) -> None:
+    """Replace a stored table by `change` of it, although the change reads that very table.
+
+    The new rows are written to a folder of their own under `staging` first and
+    replace the table's partitions only once they are complete. Each finished
+    step is noted there. A run that finds rows of an earlier one that were
+    complete but had not replaced everything replaces the table by them before
+    it begins, so a stop at any point loses nothing. `change` must keep at
+    least one row of each partition. Staged rows stay until the folder is cleared.
+    """
+    steps = spark.createDataFrame([], STEP_SCHEMA)
+    with contextlib.suppress(AnalysisException):
+        steps = spark.read.schema(STEP_SCHEMA).parquet(f"{staging}/steps")
+    # One row for each run that was stopped between its two steps.
+    stopped = steps.groupBy("run").agg(F.max(F.struct("at", "step")).alias("last")).where("last.step = 'staged'")
+    unfinished = [row["run"] for row in stopped.orderBy("last.at").collect()]
+    for run in [*unfinished, None]:
+        if run is None:
+            table = spark.read.parquet(path)
+            run = uuid.uuid4().hex
+            write_table(change(table).select(*table.columns), f"{staging}/{run}", partition_by)
+            _note_step(spark, staging, run, "staged")
+        write_partitions(spark.read.parquet(f"{staging}/{run}"), path, partition_by)
+        _note_step(spark, staging, run, "replaced")
+
+
 def read_written(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read back a table this package wrote, columns in their published order.
 

@@ -104,3 +104,8 @@ def test_category_stats_pivots_match_the_category_tables(spark):
         pivoted = players.groupBy().sum(stat_type).first()[0]
         summed = totals.where(f"stat_type = '{stat_type}'").groupBy().sum("total").first()[0]
         assert pivoted == summed, stat_type
+
+
+def test_the_receiver_profile_computes_the_skill_mart_once(spark):
+    scans = {name: plan_text(getattr(tables, name)(spark, data_dir("sf0.001"))).count("FileScan") for name in ("skill_mart", "receiver_profile")}
+    assert scans["receiver_profile"] == scans["skill_mart"]

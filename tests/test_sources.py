@@ -141,3 +141,13 @@ def test_flattening_undoes_nesting(spark):
     flat = ingest.flatten_box_scores(payloads)
     cols = ["game_id", "school", "category", "stat_type", "athlete_id", "name", "stat"]
     assert sorted(flat.select(*cols).collect()) == sorted(lines.select(*cols).collect())
+
+
+def test_files_follow_the_size_of_the_data(spark, scratch_dir):
+    """Eight tasks with rows of all seasons write one file a season."""
+    rows = spark.range(4000).selectExpr("id AS value", "CAST(2010 + id % 5 AS int) AS season").repartition(8)
+    for write, name in ((tables.write_partitions, "partitions"), (tables.write_table, "table")):
+        path = os.path.join(scratch_dir, name)
+        write(rows, path, ("season",))
+        assert len([f for _, _, files in os.walk(path) for f in files if f.startswith("part-")]) == 5
+        assert spark.read.parquet(path).count() == 4000
