@@ -6,11 +6,14 @@
 2. Documents that share a band key form a bucket. All are compared with its
    smallest member, on full shingle sets. That joins the members of large groups
    of copies with as many comparisons as there are members.
-3. In buckets that still hold several components, the members outside the
-   largest are compared with all others, in blocks of bounded size.
+3. Where a bucket still holds several components, one of the members outside the
+   largest becomes its next hub, as long as that joins many more of them.
+4. The members outside the largest component that remain are compared with all
+   others, in blocks of bounded size.
 
 So no pair within one bucket goes unexamined unless its members are already
-connected, and no task holds a whole bucket.
+connected, and no task holds a whole bucket. Only texts that share a bucket but
+are not alike enough cost more than a few comparisons each.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ from gridiron.llm.tables import read_table, stored
 #: 32 bands of 4 places: a pair with similarity 0.8 is missed once in 20 million times.
 BINS, BAND = 128, 4
 #: Texts that are compared with one block of others in one task, and texts in a block.
-MEMBERS, BLOCK = 4000, 128
+MEMBERS, BLOCK = 4000, 1024
+#: Hubs are changed until a round leaves more than this share of the members outside.
+HELPING = 0.7
 TEXTS_AT_ONCE = 256
 
 
@@ -110,9 +115,9 @@ def _compare(tasks: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     )
 
 
-def _with_smallest(buckets: DataFrame) -> DataFrame:
-    """Compare every member of a bucket with its smallest, in tasks of about MEMBERS texts."""
-    pairs = buckets.filter("doc_id > hub").select("hub", "doc_id").distinct()
+def _with_hubs(pairs: DataFrame) -> DataFrame:
+    """Compare texts with a hub each (hub, doc_id), in tasks of about MEMBERS texts."""
+    pairs = pairs.distinct()
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("tasks"))
     part = F.pmod(F.xxhash64("doc_id"), "tasks")
     others = pairs.join(sizes, "hub").select(
@@ -124,28 +129,32 @@ def _with_smallest(buckets: DataFrame) -> DataFrame:
     return others.union(hubs)
 
 
-def _with_outsiders(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Compare the members outside a bucket's largest component with all its members."""
+def _still_split(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the buckets with several components: key, doc_id, component, and the bucket's largest, size and outside."""
     members = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     members = stored(members)
-    counts = members.groupBy("key", "component").count()
-    largest = counts.groupBy("key").agg(
-        F.max(F.struct("count", "component")).getField("component").alias("largest"),
-        F.count(F.lit(1)).alias("components"),
-        F.sum("count").alias("size"),
+    counts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("ids"))
+    split = counts.groupBy("key").agg(
+        F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("components"), F.sum("n").alias("size"), F.sum("ids").alias("ids"),
     ).filter("components > 1 AND size > 2")
-    marked = members.join(largest, "key")
     # Buckets of different bands often have the same members; one of each is enough.
-    same = marked.groupBy("key", "largest", "size").agg(
-        F.sum((F.col("component") != F.col("largest")).cast("long")).alias("outside"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"),
-    )
-    chosen = same.groupBy("members", "size").agg(F.min(F.struct("key", "largest", "outside", "size")).alias("b")).select(
-        "b.key", "b.largest", F.ceil(F.col("b.outside") / BLOCK).alias("blocks"), F.ceil(F.col("b.size") / MEMBERS).alias("parts")
+    chosen = split.groupBy("ids", "size").agg(F.min(F.struct("key", "most")).alias("b")).select(
+        "b.key", F.col("b.most.component").alias("largest"), "size", (F.col("size") - F.col("b.most.n")).alias("outside")
     )
-    rows = members.join(stored(chosen), "key")
+    return stored(members.join(chosen, "key"))
+
+
+def _next_hubs(split: DataFrame) -> DataFrame:
+    """For each split bucket a new hub from outside its largest component, with the members that it isn't connected with."""
+    hubs = split.filter("component != largest").groupBy("key").agg(F.min(F.struct("doc_id", "component")).alias("new"))
+    return split.join(hubs, "key").filter("component != new.component").select(F.col("new.doc_id").alias("hub"), "doc_id")
+
+
+def _with_outsiders(split: DataFrame) -> DataFrame:
+    """Compare the members outside a bucket's largest component with all its members."""
+    rows = split.withColumns({"blocks": F.ceil(F.col("outside") / BLOCK), "parts": F.ceil(F.col("size") / MEMBERS)})
     zero = F.lit(0).cast("long")
     block, part = F.pmod(F.xxhash64("doc_id"), "blocks"), F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts")
     outside = rows.filter("component != largest").select(
@@ -182,9 +191,18 @@ def link_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         .join(buckets.select("doc_id").distinct(), "doc_id")
         .dropDuplicates(["doc_id"])
     )
-    links = stored(_compare(_with_smallest(buckets), texts, words, percent))
-    more = _compare(_with_outsiders(buckets, components(links)), texts, words, percent)
-    labels = components(links.union(more)).withColumnRenamed("node", "class_id")
+    links = stored(_compare(_with_hubs(buckets.filter("doc_id > hub").select("hub", "doc_id")), texts, words, percent))
+    before = None
+    while True:
+        split = _still_split(buckets, components(links))
+        outside = split.filter("component != largest").count()
+        if not outside or before and outside > HELPING * before:
+            break
+        before = outside
+        links = stored(links.union(_compare(_with_hubs(_next_hubs(split)), texts, words, percent)))
+    if outside:
+        links = links.union(_compare(_with_outsiders(split), texts, words, percent))
+    labels = components(links).withColumnRenamed("node", "class_id")
     by_class = classes.join(labels, "class_id", "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component")
     )

@@ -143,7 +143,7 @@ def test_near_copies_of_a_chain_equal_brute_force(spark):
         words[(i * 7) % 200] = f"new{i}"
         texts.append(" ".join(words))
     rows = spark.createDataFrame([(i, t, "en", "a", "x") for i, t in enumerate(texts)], SCHEMA)
-    sets = [set(s.tolist()) for s in shingle_sets(texts, 3)]
+    sets = [set(zip(w, w[1:], w[2:])) for w in map(str.split, texts)]
     group = list(range(60))
     for i in range(60):
         for j in range(i):
@@ -254,13 +254,17 @@ def test_quality_rejects_texts_for_repetition_alone(spark):
 
 def test_toxicity_on_held_out_labels(spark):
     rng = random.Random(6)
-    insults = [*toxicity.INSULTS, *toxicity.CONTEMPT]
+    insults = [f"insult{c}" for c in "abcdefgh"]  # made up for the test
     rows = [(i, " ".join([*prose(i % 50, 30), *(rng.sample(insults, 4) if i % 5 == 0 else [])]), "en", "a", "x") for i in range(600)]
-    docs = spark.createDataFrame([*rows, (999, None, None, None, None)], SCHEMA)
+    docs = spark.createDataFrame([*rows, (999, None, None, None, None), (None, " ".join(insults), "en", "a", "x")], SCHEMA)
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
     found = by_id(toxicity.judge_toxicity(docs, labels))
     assert all(found[i].kept == (i % 5 != 0) for i in range(400, 600)) and found[999].kept
-    assert toxicity.judge_toxicity(docs, labels.limit(0)).filter("kept").count() == 601
+    assert toxicity.judge_toxicity(docs, labels.limit(0)).filter("kept").count() == 602
+    stay = toxicity.drop_toxic(docs, labels)
+    assert stay.columns == docs.columns
+    assert {r.doc_id for r in stay.collect()} == {i for i, r in found.items() if r.kept}
+    assert toxicity.judge_toxicity(docs.limit(0), labels).count() == 0
 
 
 def test_language_weighs_all_evidence(spark):
@@ -294,3 +298,32 @@ def test_pipeline_columns(spark):
         docs = stage(spark, docs, folder)
         assert docs.columns == first.columns
     assert corpus_pipeline.run(spark, folder).agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 1024
+
+
+def test_near_copies_around_several_centres_equal_brute_force(spark, monkeypatch):
+    """Variants of three texts that are themselves somewhat alike; small blocks split the work."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 5)
+    monkeypatch.setattr(near_dedup, "MEMBERS", 11)
+    rng, base = random.Random(11), prose(12, 300)
+    texts = []
+    for centre in range(3):
+        words = list(base)
+        for k in range(18 * centre):
+            words[(centre * 31 + k * 5) % 300] = f"centre{centre}x{k}"
+        for _ in range(30):
+            own = list(words)
+            for k in rng.sample(range(300), rng.randrange(1, 14)):
+                own[k] = f"own{rng.random()}"
+            texts.append(" ".join(own))
+    rng.shuffle(texts)
+    sets = [set(zip(w, w[1:], w[2:])) for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) * 100 >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame([(i, t, "en", "a", "x") for i, t in enumerate(texts)], SCHEMA)
+    found = by_id(near_dedup.link_near_copies(rows, 3, 85))
+    assert [found[i].component_id for i in range(len(texts))] == group
+    assert 1 < len(set(group)) < len(texts)
