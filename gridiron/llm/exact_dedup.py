@@ -147,8 +147,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     single = docs.filter("doc_id IS NOT NULL").join(settled, "doc_id", "left_anti").select(docs.columns)
     if shared.isEmpty():
         return single
-    rows = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left_semi").select(
-        F.struct(*docs.columns).alias("row"), text_digest(normalised("text")).alias("digest")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_digest(normalised("text")).alias("digest")).join(
+        shared, F.col("row.doc_id").eqNullSafe(F.col("shared_id")), "left_semi"
     )
     staying = marks.filter("kept").select("doc_id", "text_sha256").distinct()
     same = (F.col("digest") == F.col("text_sha256")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))

@@ -57,9 +57,9 @@ def triple_counts(docs: DataFrame, languages: list[str]) -> np.ndarray:
 
 
 def page_texts(html: Column) -> Column:
-    """The text of a page without scripts, styles, comments and tags."""
-    text = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
-    return F.regexp_replace(text, r"(?s)<[^>]*>|&#?\w+;", " ")
+    """The text of a page without scripts, styles, comments and tags. An unclosed script or comment runs to the end."""
+    text = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)", " ")
+    return F.regexp_replace(text, r"<[^<>]*>|&#?\w++;", " ")
 
 
 def _by_language(n: int, name: str = "text_language") -> Column:
@@ -81,7 +81,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """
     languages = sorted(row[0] for row in documents.select("lang").dropna().distinct().collect())
     host, _ = split_url(F.col("url"))
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?is)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]+)""", 1))
     pages = pages.select(
         "page_id", host.alias("host"), declared.alias("declared"), page_texts(F.col("html")).alias("text")
     )

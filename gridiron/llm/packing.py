@@ -49,10 +49,11 @@ class Windows:
 
     def add(self, doc_id: int | None, start: int, ids: bytes, doc_tokens: int) -> list[tuple]:
         done = []
+        ids = memoryview(ids)  # what is left is not copied at each cut
 
         def cut(n: int) -> tuple:
             nonlocal start, ids
-            head = (doc_id, start, ids[: 4 * n], doc_tokens)
+            head = (doc_id, start, bytes(ids[: 4 * n]), doc_tokens)
             start, ids = start + n, ids[4 * n :]
             return head
 

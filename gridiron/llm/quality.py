@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridiron.llm.tables import read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-LINE = r"[^\n]*[^\x20\x09-\x0D][^\n]*"
+INK = r"[^\x20\x09-\x0D]"
 #: Groups with fewer documents are judged with all of their language, or with all.
 LEAST = 200
 #: Share of the documents that the estimate rests on, and the number of its steps.
@@ -32,7 +32,7 @@ MEDIAN, FARTHEST = 3.357, 33.4
 def count_text(docs: DataFrame) -> DataFrame:
     """doc_id, lang, source and the counts of every whole text; null counts as empty."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.regexp_extract_all("text", F.lit(LINE), F.lit(0))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(INK))
     counted = docs.select("doc_id", "lang", "source", text.alias("text")).select(
         "doc_id", "lang", "source",
         F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"),

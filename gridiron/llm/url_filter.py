@@ -57,9 +57,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFra
     where the path starts with the rule's; of several, the longest wins, and of
     equally long ones the last in text order. Pages without a fitting rule are
     blocked if their address is among the urls of listed, which are compared in
-    the form canonical_key describes. Columns of pages named like the four new
+    the form canonical_key describes; one without host and path matches nothing. Columns of pages named like the four new
     ones are replaced. Nulls in rules and listed match nothing; repeated rows of
-    pages are all returned.
+    pages are all returned. Any of the tables may be empty.
     """
     host, path = split_url(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path})
@@ -67,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFra
         F.concat("host", "path").alias("key"), F.length(F.concat("host", "path")).alias("size"), "verdict",
         F.length("path").alias("path_size"),
     )
-    pages_listed = listed.filter("url LIKE '%://%'").select(canonical_key(*split_url(F.col("url"))).alias("key"))
+    pages_listed = listed.select(canonical_key(*split_url(F.col("url"))).alias("key")).filter("key != '='")
     entries = rules.select("key", "size", "verdict").unionByName(
         pages_listed.select("key", F.lit(0).alias("size"), F.lit("block").alias("verdict"))
     ).distinct()

@@ -192,7 +192,7 @@ def test_url_rules_and_list(spark):
         [(1, "http://A.org/x"), (2, "http://a.org/x/y?q"), (3, "https://b.a.org/x/y/z"), (4, "http://www.c.net/p/"),
          (5, "ftp://c.net/p#f"), (6, "c.net/p"), (7, None), (8, "http://c.net"), (8, "http://c.net")], "page_id long, url string")
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x/y", "block"), (None, "/", "block")], "host string, path string, verdict string")
-    listed = spark.createDataFrame([("http://c.net/p",), (None,)], "url string")
+    listed = spark.createDataFrame([("http://c.net/p",), (None,), ("http://",), ("https:///?x",)], "url string")
     judged = [(r.page_id, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, listed).orderBy("page_id").collect()]
     assert judged == [
         (1, "org/", "allow"), (2, "a.org/x/y", "block"), (3, "a.org/x/y", "block"), (4, None, "block"), (5, None, "block"),
