@@ -213,15 +213,54 @@ def test_mix_meets_targets(spark, nothing):
     assert mixing.mixed_texts(nothing).count() == 0
 
 
-def test_mix_takes_whole_documents(spark):
-    """Long and short texts; each source may cut one take short, at its end."""
-    texts = {i: " ".join(prose(i, 30 + i * 37 % 900)) for i in range(120)}
-    docs = spark.createDataFrame([(i, t, "en", "abc"[i % 3], "x") for i, t in texts.items()], SCHEMA)
+def test_permutations_map_one_to_one():
+    for size in (1, 2, 5, 64, 1000):
+        for key in (0, -7, 2**63):
+            places = mixing.permuted(np.arange(size), size, key)
+            assert sorted(places.tolist()) == list(range(size))
+            assert mixing.permuted(places, size, key, back=True).tolist() == list(range(size))
+
+
+def redistributed(sizes, limit=3):
+    """Targets by weight: whatever is above `limit` times a source's size is shared again among the others."""
+    sources = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: (5, 2, 1)[k % 3] for k, s in enumerate(sources)}
+    full: dict = {}
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        share = left / (sum(w for s, w in weights.items() if s not in full) or 1)
+        over = [s for s in sources if s not in full and weights[s] * share > limit * sizes[s]]
+        if not over:
+            return {s: full.get(s, weights[s] * share) for s in sources}
+        full |= {s: limit * sizes[s] for s in over}
+
+
+@pytest.mark.parametrize("block", [7, 100, 4096])
+def test_mix_takes_unbroken_runs(spark, monkeypatch, block):
+    """Long and short texts of made-up words that tell where they stand."""
+    monkeypatch.setattr(mixing, "BLOCK", block)
+    monkeypatch.setattr(mixing, "SHARD", 9000)
+    texts = {i: [f"{i}w{k}" for k in range(i * 37 % 900)] for i in range(120)}
+    source = {i: ["a", "b", "c", "d", None][min(i % 7, 4)] for i in texts}
+    docs = spark.createDataFrame([(i, "\n".join(t), "en", source[i], "x") for i, t in texts.items()], SCHEMA)
     mixed = mixing.mixed_texts(docs).collect()
-    assert all(texts[r.doc_id].startswith(r.text) for r in mixed)
-    cut = [r.source for r in mixed if r.text != texts[r.doc_id]]
-    assert len(cut) == len(set(cut))
-    assert len({r.doc_id for r in mixed if r.source == "c"}) < 40
+    sizes: dict = {}
+    for i, t in texts.items():
+        sizes[source[i]] = sizes.get(source[i], 0) + len(t)
+    taken = dict.fromkeys(sizes, 0)
+    times: dict = {}
+    for row in mixed:
+        words = row.text.split()
+        first = int(words[0].split("w")[1])
+        assert words == texts[row.doc_id][first : first + len(words)]
+        taken[source[row.doc_id]] += len(words)
+        for word in words:
+            times[word] = times.get(word, 0) + 1
+    assert max(times.values()) <= 3
+    assert taken == {s: pytest.approx(n, abs=0.51) for s, n in redistributed(sizes).items()}
+    assert sorted(mixing.mixed_texts(docs).collect(), key=repr) == sorted(mixed, key=repr)
+    if block == 4096:  # few blocks, so few documents lie across an edge
+        assert sum(len(r.text.split()) < len(texts[r.doc_id]) for r in mixed) < 20
 
 
 def test_quality(spark, docs, nothing):
