@@ -30,15 +30,16 @@ class TextEncoder(dict):
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     `path` names a tokenizer file of byte-level BPE whose words are runs of
-    letters with at most one space before them. The memory is bounded: after
-    `most` words it starts anew.
+    letters with at most one space before them. The memory is bounded to `most`
+    words: once half of it is full, what wasn't used since the last time is forgotten.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 300_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.most = most
+        self.older: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         letters = [" "] + [c for c in map(chr, range(0x100)) if re.match(f"[{LETTERS}]", c)]
         self.bytes_as_text = {ord(c): self._as_bytes(c) for c in letters}
@@ -50,16 +51,21 @@ class TextEncoder(dict):
         return "".join(part for part, _ in t.pre_tokenizer.pre_tokenize_str(letter))
 
     def __missing__(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word):
-            ids = ids_to_bytes(t.id for t in self.model.tokenize(word.translate(self.bytes_as_text)))
-        elif len(parts := PARTS.findall(word)) > 1:
-            ids = b"".join([self[part] for part in parts])
-        else:
-            ids = ids_to_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self) >= self.most:
+        found = self.older.pop(word, None)
+        if found is None:
+            found = self._learn(word)
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
             self.clear()
-        self[word] = ids
-        return ids
+        self[word] = found
+        return found
+
+    def _learn(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word):
+            return ids_to_bytes(t.id for t in self.model.tokenize(word.translate(self.bytes_as_text)))
+        if len(parts := PARTS.findall(word)) > 1:
+            return b"".join([self[part] for part in parts])
+        return ids_to_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null."""
@@ -84,13 +90,9 @@ class SpanEncoder(TextEncoder):
         tokens = np.fromiter(map(len, found), np.int64, len(found)) // 16
         return np.frombuffer(b"".join(found), np.int64).reshape(-1, 2) + np.repeat(places, tokens)[:, None]
 
-    def __missing__(self, word: str) -> bytes:
+    def _learn(self, word: str) -> bytes:
         parts = PARTS.findall(word)
-        spans = (self._side_by_side(parts) if len(parts) > 1 else self._encode(word)).tobytes()
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = spans
-        return spans
+        return (self._side_by_side(parts) if len(parts) > 1 else self._encode(word)).tobytes()
 
     def spans(self, text: str | None) -> np.ndarray:
         """A row for each token of a whole text; none for null."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridiron.llm import exact_dedup, language, packing, quality
+from gridiron.llm import exact_dedup, language, packing, quality, tokens
 
 
 @pytest.fixture
@@ -41,3 +42,11 @@ def test_cutting_a_long_document(soon):
 def test_a_column_named_like_an_internal_one(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (1, "b", "y"), (2, "a", "z")], "doc_id long, text string, shared_id string")
     assert sorted(map(tuple, exact_dedup.drop_copies(docs).collect())) == [(1, "a", "x"), (1, "b", "y")]
+
+
+def test_a_full_encoder_still_gives_the_tokenizers_ids():
+    encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), most=6)
+    for k in range(40):
+        text = f"the word{k % 11}, the été{k % 5} of {k}\n\nthe end"
+        assert encoder.encode(text) == tokens.ids_to_bytes(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+        assert len(encoder) + len(encoder.older) <= 6
