@@ -29,7 +29,7 @@ def _measure_value(m: spec.TeamMeasure) -> str:
     return number_sql("stat", "DOUBLE" if m.is_decimal else "BIGINT")
 
 
-def _measure_sum(m: spec.TeamMeasure, alias: str) -> Column:
+def measure_sum(m: spec.TeamMeasure, alias: str) -> Column:
     """Sum of one measure over a group's lines; 0 when no line matches.
 
     The value is cast only inside the branch for its own category and type.
@@ -49,7 +49,7 @@ def sum_team_measures(
     lines: DataFrame, names: Iterable[str], prefix: str = "", keys: Iterable[str] = TEAM_GAME
 ) -> DataFrame:
     """Group `lines` by `keys` and sum each named team measure."""
-    return lines.groupBy(*keys).agg(*[_measure_sum(m, prefix + m.name) for m in _measures(names)])
+    return lines.groupBy(*keys).agg(*[measure_sum(m, prefix + m.name) for m in _measures(names)])
 
 
 def team_game_passing(clean_lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridiron import spec
-from gridiron.operators import careers, corrections, ingest, marts
+from gridiron.operators import careers, corrections, ingest, marts, rosters as roster_checks
 from gridiron.operators.lines import CLEAN_LINES_CTE, clean_stat_lines
 from gridiron.operators.player_seasons import PLAYER_SEASONS_COLUMNS, player_seasons
 from gridiron.sources.tables import (
@@ -132,6 +132,20 @@ def repair_stored_lines(spark: SparkSession, stored_path: str, staging: str) ->
     return read_stat_lines(spark, stored_path)
 
 
+def refile_stray_lines(spark: SparkSession, schedules: DataFrame, rosters: DataFrame, stored_path: str,
+                       staging: str, report_path: str) -> DataFrame:
+    """Move stored lines filed under the opponent's school to the player's own. Returns the stored lines.
+
+    The moved lines are listed first, with their former school. Each run needs a
+    report folder of its own; a rerun after a stop takes the stopped run's, where
+    seasons that are already mended keep their list.
+    """
+    moved = roster_checks.moved_lines(read_stat_lines(spark, stored_path), schedules, rosters)
+    write_partitions(moved, report_path, ("season",))
+    rewrite_in_place(spark, stored_path, staging, lambda lines: roster_checks.refile_stray_lines(lines, schedules, rosters))
+    return read_stat_lines(spark, stored_path)
+
+
 def write_receiver_profile(spark: SparkSession, root: str) -> None:
     """Write the receiver profile from the stored skill mart."""
     skill = read_written(spark, f"{root}/skill_mart", MART_COLUMNS["skill_mart"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.operators import careers, corrections
+from gridiron.operators import careers, comparables, corrections, game_logs, special_teams, team_ratings
 from gridiron.plans import jobs, tables
 from gridiron.sources.storage import run_folder
 from gridiron.sources.tables import read_table, read_written, write_table
@@ -61,12 +61,49 @@ def repair_stored_lines(spark: SparkSession, source: str) -> DataFrame:
     return jobs.repair_stored_lines(spark, f"{folder}/stat_lines", f"{folder}/staging")
 
 
+def refile_stray_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The stored stat lines after those filed under the opponent's school are back at the player's own."""
+    folder = run_folder(spark, "refile_stray_lines")
+    jobs.store_stat_lines(read_table(spark, source, "stat_lines"), f"{folder}/stat_lines")
+    schedules, rosters = read_table(spark, source, "schedules"), read_table(spark, source, "rosters")
+    return jobs.refile_stray_lines(
+        spark, schedules, rosters, f"{folder}/stat_lines", f"{folder}/staging", f"{folder}/moved_lines"
+    )
+
+
+def _written(table: DataFrame, job: str, by: tuple[str, ...] = ("season",)) -> DataFrame:
+    """Write a table to a new folder of the job and return it as stored."""
+    path = f"{run_folder(table.sparkSession, job)}/{job}"
+    write_table(table, path, by)
+    return read_written(table.sparkSession, path, table.columns, table.schema)
+
+
 def prospect_profile(spark: SparkSession, source: str) -> DataFrame:
     """Write the prospects and their ages beside their receiver profiles."""
-    folder = run_folder(spark, "prospect_profile")
-    table = careers.prospect_profile(tables.load_player_ages(spark, source), tables.receiver_profile(spark, source))
-    write_table(table, f"{folder}/prospects")
-    return read_written(spark, f"{folder}/prospects", table.columns, table.schema)
+    ages, profile = tables.load_player_ages(spark, source), tables.receiver_profile(spark, source)
+    return _written(careers.prospect_profile(ages, profile), "prospects", ())
+
+
+def player_game_log(spark: SparkSession, source: str) -> DataFrame:
+    """Write the game logs of all players by season."""
+    lines, schedules = tables.clean_stat_lines(spark, source), read_table(spark, source, "schedules")
+    return _written(game_logs.player_game_log(lines, schedules), "player_game_log")
+
+
+def special_teams_mart(spark: SparkSession, source: str) -> DataFrame:
+    """Write the season totals of kickers and punters."""
+    return _written(special_teams.special_teams_mart(tables.clean_stat_lines(spark, source)), "special_teams_mart")
+
+
+def team_ratings_from_results(spark: SparkSession, source: str) -> DataFrame:
+    """Write every season's team ratings worked out from game results."""
+    return _written(team_ratings.team_ratings(read_table(spark, source, "schedules")), "team_ratings")
+
+
+def similar_receivers(spark: SparkSession, source: str) -> DataFrame:
+    """The ten players with the most similar peak team shares to each qualifying receiver."""
+    players = comparables.peak_shares(tables.season_peaks(spark, source))
+    return comparables.similar_players(_written(players, "receiver_peak_shares", ()))
 
 
 def _refreshed(spark: SparkSession, source: str, folder: str, seasons) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron import spec
-from gridiron.operators import careers, ingest, lines, marts, opponents, player_seasons as ps, reports, team_games as tg
+from gridiron.operators import careers, game_logs, ingest, lines, marts, opponents, player_seasons as ps, reports, rosters
+from gridiron.operators import team_games as tg
 from gridiron.sources.tables import load_player_ages as _load_player_ages
 from gridiron.sources.tables import read_table
 
@@ -296,3 +297,13 @@ def season_leaders(spark: SparkSession, source: str) -> DataFrame:
 def missing_box_scores(spark: SparkSession, source: str) -> DataFrame:
     """Scheduled team-games whose weeks should be fetched again."""
     return reports.missing_box_scores(*(read_table(spark, source, t) for t in ("schedules", "stat_lines", "box_scores")))
+
+
+def season_to_date_shares(spark: SparkSession, source: str) -> DataFrame:
+    """Each receiver's totals and team shares as they stood after every week played."""
+    return game_logs.season_to_date_shares(clean_stat_lines(spark, source))
+
+
+def returning_production(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each team's production of last season is still on its roster."""
+    return rosters.returning_production(clean_stat_lines(spark, source), read_table(spark, source, "rosters"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from gridiron.operators import careers, ingest, lines, marts, player_seasons, team_games
+from gridiron.operators import careers, game_logs, ingest, lines, marts, player_seasons, rosters, team_games
 from gridiron.plans import tables
 from tests.compare import assert_same_rows, duck_over
 from tests.conftest import data_dir
@@ -41,6 +41,8 @@ CASES = {
     "player_seasons": player_seasons.PLAYER_SEASONS_SQL,
     "player_games": player_seasons.PLAYER_GAMES_SQL,
     "attach_identity": player_seasons.ATTACH_IDENTITY_SQL,
+    "season_to_date_shares": game_logs.SEASON_TO_DATE_SHARES_SQL,
+    "returning_production": rosters.RETURNING_PRODUCTION_SQL,
 }
 EXTRA = {}
 for module in (marts, careers, ingest):
