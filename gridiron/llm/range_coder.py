@@ -3,10 +3,10 @@
 A block is cut into lanes of equal length that are coded side by side, one
 numpy operation for all lanes at a time. Three predictions share the interval
 of each next id: what last followed the two ids before it, what last followed
-the id before it, and the frequencies of ids in the block. How much of the
-interval the first two get follows their success so far in that lane at that
-degree of confidence. Every lane starts from nothing, and a block holds all
-that its decoding needs and a checksum.
+the id before it, and how often each id has come so far. All lanes learn into
+one model, so a context seen in one helps in all. The first two predictions get
+the share that they earned so far at the same degrees of trust. Every block
+starts from nothing but the list of its ids, and has a checksum.
 """
 
 from __future__ import annotations
@@ -15,80 +15,115 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
-#: Sum of the quantised frequencies, and the most that one prediction may weigh.
-ORDER0 = 1 << 20
-MOST = ORDER0 << 6
-#: Slots for remembered contexts, to a lane and order.
-SLOTS = 1024
+#: Bits that divide an interval between the predictions, and an order-0 share between ids.
+MIX = 10
+ORDER0 = 20
+#: Bits of the table of what followed two ids.
+PAIRS = 18
 WORD = np.uint64(32)
 LOW32 = np.uint64(0xFFFFFFFF)
 
 
-def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and their share of ORDER0, each at least 1."""
-    found, counts = np.unique(ids, return_counts=True)
-    if len(found) > ORDER0 // 2:
-        raise ValueError("too many different ids for one block")
-    share = 1 + counts * (ORDER0 - len(found)) // len(ids)
-    share[np.argmax(share)] += ORDER0 - share.sum()
-    return found, share
-
+class _Model:
+    """What all lanes have learnt so far; ids are places in the block's sorted list of ids."""
 
-class _Lanes:
-    """Predictions of orders 1 and 2, and the coder's interval, for all lanes."""
-
-    def __init__(self, lanes: int, wide: bool):
-        self.rows = np.arange(lanes, dtype=np.int64) * SLOTS
-        self.counters = np.arange(lanes, dtype=np.int64) * 4
-        #: A remembered id times 4, plus the trust in it.
-        self.guess = [np.zeros(lanes * SLOTS, np.int64 if wide else np.int32) for _ in range(2)]
-        self.right = [np.ones(lanes * 4) for _ in range(2)]
-        self.wrong = [np.full(lanes * 4, 2.0) for _ in range(2)]
+    def __init__(self, lanes: int, kinds: int):
+        self.kinds = kinds
+        self.counts = np.ones(kinds, np.int64)
+        #: An id times 4, plus the trust in it, by the id before and by the two before.
+        self.after_one = np.zeros(kinds, np.int64)
+        self.after_two = np.zeros(1 << PAIRS, np.int64)
+        #: For each pair of trusts, how often order 2, order 1 alone or neither was right.
+        self.right = np.ones((16, 3))
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
+
+    def weigh(self, ids: np.ndarray) -> None:
+        """Count ids in order 0 and share the interval anew, at least 1 for each prediction and id."""
+        self.counts += np.bincount(ids.ravel(), minlength=self.kinds)
+        share = 1 + self.counts * ((1 << ORDER0) - self.kinds) // self.counts.sum()
+        share[np.argmax(share)] += (1 << ORDER0) - share.sum()
+        self.share = share.astype(np.uint64)
+        self.start = (np.cumsum(share) - share).astype(np.uint64)
+        earned = self.right / self.right.sum(axis=1, keepdims=True)
+        two, one = (1 + earned[:, :2] * ((1 << MIX) - 3)).astype(np.uint64).T
+        self.shares = two << np.uint64(ORDER0), two + one << np.uint64(ORDER0), (1 << MIX) - two - one
+
+    def predict(self, n: int) -> None:
+        """Look up both guesses for the first n lanes and what each prediction has of the interval."""
+        last = self.last[:n]
+        pair = (last * 40503 + self.before[:n]) & ((1 << PAIRS) - 1)
+        self.known = (self.after_one, last.copy(), self.after_one[last]), (self.after_two, pair, self.after_two[pair])
+        one, two = (entry for _, _, entry in self.known)
+        self.one, self.two = one >> 2, two >> 2
+        self.level = (two & 3) * 4 + (one & 3)
+        self.to_two, self.to_both, self.rest = (share[self.level] for share in self.shares)
+
+    def part(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of the ids' parts of the interval."""
+        one, two = self.hits = np.flatnonzero(ids == self.one), np.flatnonzero(ids == self.two)
+        start = self.to_both + self.rest * self.start[ids]
+        width = self.rest * self.share[ids]
+        start[one] = self.to_two[one]
+        width[one] = self.to_both[one] - self.to_two[one]
+        start[two] = 0
+        width[two] = self.to_two[two]
+        return start, width
+
+    def learn(self, n: int, ids: np.ndarray) -> None:
+        outcome = self.level * 3 + 2
+        for k, ((table, slots, entry), hit) in enumerate(zip(self.known, self.hits)):
+            outcome[hit] = self.level[hit] * 3 + 1 - k
+            changed = entry - 1
+            fresh = np.flatnonzero((entry & 3) == 0)
+            changed[fresh] = ids[fresh] * 4
+            changed[hit] = np.minimum(entry[hit] + 1, entry[hit] | 3)
+            table[slots] = changed
+        self.right += np.bincount(outcome, minlength=48).reshape(16, 3)
+        self.before[:n] = self.last[:n]
+        self.last[:n] = ids
+
+
+class _Intervals:
+    """Each lane's interval of the range coder."""
+
+    def __init__(self, lanes: int):
         self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, 2**64 - 1, np.uint64)
 
-    def predict(self, n: int) -> None:
-        """Look up both guesses for the first n lanes and weigh them."""
-        last = self.last[:n] * 40503
-        keys = (last >> 4, (last + self.before[:n] * 2654435761) >> 9)
-        self.slots = [self.rows[:n] + (key & (SLOTS - 1)) for key in keys]
-        self.ids, self.trust, self.levels, self.weights = [], [], [], []
-        for k in range(2):
-            guess = self.guess[k][self.slots[k]]
-            self.ids.append(guess >> 2)
-            self.trust.append(guess & 3)
-            self.levels.append(level := self.counters[:n] + self.trust[k])
-            weight = self.right[k][level] / self.wrong[k][level] * ORDER0
-            self.weights.append(np.clip(weight, 1, MOST).astype(np.uint64))
-        self.total = self.weights[0] + self.weights[1] + np.uint64(ORDER0)
-        self.unit = self.range[:n] // self.total
-
-    def narrow(self, n: int, start: np.ndarray, width: np.ndarray) -> np.ndarray:
-        """Take the part of the interval that an id has; return the lanes that need a shift."""
-        self.low[:n] += self.unit * start
-        self.range[:n] = self.unit * width
+    def unit(self, n: int) -> np.ndarray:
+        return self.range[:n] >> np.uint64(MIX + ORDER0)
+
+    def narrow(self, unit: np.ndarray, start: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take a part of each interval; return the lanes that shift out 32 bits, and those bits."""
+        n = len(unit)
+        self.low[:n] += unit * start
+        self.range[:n] = unit * width
         full = np.flatnonzero(self.range[:n] <= LOW32)
         low, size = self.low[full], self.range[full]
         split = (low >> WORD) != ((low + size - np.uint64(1)) >> WORD)
         size = np.where(split, (~low + np.uint64(1)) & LOW32, size)
-        self.top = low >> WORD
         self.low[full] = low << WORD
         self.range[full] = size << WORD
-        return full
+        return full, low >> WORD
 
-    def learn(self, n: int, ids: np.ndarray) -> None:
-        for k in range(2):
-            hit = ids == self.ids[k]
-            self.right[k][self.levels[k]] += hit
-            self.wrong[k][self.levels[k]] += ~hit
-            trust = self.trust[k]
-            kept = np.where(trust > 0, self.ids[k], ids)
-            self.guess[k][self.slots[k]] = (kept << 2) + np.clip(trust + np.where(hit, 1, -1), 0, 3)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
+
+def _shape(count: int) -> tuple[int, int, int]:
+    """Lanes, their length, and the length of the last one."""
+    length = math.isqrt(count) // 2 + 1
+    lanes = -(-count // length)
+    return lanes, length, count - (lanes - 1) * length
+
+
+def _weighings(length: int) -> set[int]:
+    """Steps before which the model shares the interval anew, always a quarter further on."""
+    steps, step = set(), 0
+    while step < length:
+        steps.add(step)
+        step += 1 + step // 4
+    return steps
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -96,43 +131,42 @@ def compress(ids: np.ndarray) -> bytes:
     count = len(ids)
     if not count:
         return b""
-    length = math.isqrt(count) + 1
-    lanes = -(-count // length)
-    found, share = _frequencies(ids)
-    ranks = np.searchsorted(found, ids)
-    starts = np.cumsum(share) - share
-    by_step = [np.zeros(lanes * length, np.uint64) for _ in range(3)]
-    for column, values in zip(by_step, (ids, starts[ranks], share[ranks])):
-        column[:count] = values
-    symbols, start0, share0 = (np.ascontiguousarray(c.reshape(lanes, length).T) for c in by_step)
-
-    state = _Lanes(lanes, found[-1] >= 1 << 29)
-    words = np.zeros((lanes, length + 4), np.uint32)
+    coded = pa.array(ids).dictionary_encode()
+    order = np.argsort(coded.dictionary)
+    found = coded.dictionary.to_numpy()[order]
+    ranks = np.argsort(order)[coded.indices]
+    if len(found) > 1 << ORDER0 - 1:
+        raise ValueError("too many different ids for one block")
+    lanes, length, last = _shape(count)
+    by_step = np.zeros(lanes * length, np.int64)
+    by_step[:count] = ranks
+    by_step = np.ascontiguousarray(by_step.reshape(lanes, length).T)
+
+    model, intervals = _Model(lanes, len(found)), _Intervals(lanes)
+    words = np.zeros((lanes, length + 2), np.uint32)
     used = np.zeros(lanes, np.int64)
+    weighings, counted = _weighings(length), 0
     for i in range(length):
-        n = lanes if i < count - (lanes - 1) * length else lanes - 1
-        state.predict(n)
-        one, two = state.weights
-        actual = symbols[i, :n]
-        second = actual == state.ids[1]
-        first = actual == state.ids[0]
-        start = np.where(second, 0, np.where(first, two, one + two + start0[i, :n])).astype(np.uint64)
-        width = np.where(second, two, np.where(first, one, share0[i, :n])).astype(np.uint64)
-        full = state.narrow(n, start, width)
-        words[full, used[full]] = state.top
+        if i in weighings:
+            model.weigh(by_step[counted:i, : lanes - 1])
+            counted = i
+        n = lanes if i < last else lanes - 1
+        model.predict(n)
+        actual = by_step[i, :n]
+        full, top = intervals.narrow(intervals.unit(n), *model.part(actual))
+        words[full, used[full]] = top
         used[full] += 1
-        state.learn(n, actual.astype(np.int64))
+        model.learn(n, actual)
     lane = np.arange(lanes)
-    words[lane, used] = state.low >> WORD
-    words[lane, used + 1] = state.low & LOW32
+    words[lane, used] = intervals.low >> WORD
+    words[lane, used + 1] = intervals.low & LOW32
     used += 2
-    payload = words[np.arange(length + 4) < used[:, None]]
-    table = zlib.compress(np.diff(found, prepend=0).astype("<u4").tobytes() + share.astype("<u4").tobytes(), 1)
+    table = zlib.compress(np.diff(found, prepend=0).astype("<u4").tobytes(), 1)
     body = b"".join((
         np.array([count, len(found), len(table)], "<u4").tobytes(),
         table,
         used.astype("<u4").tobytes(),
-        payload.astype("<u4").tobytes(),
+        words[np.arange(length + 2) < used[:, None]].astype("<u4").tobytes(),
     ))
     return zlib.crc32(body).to_bytes(4, "little") + body
 
@@ -144,34 +178,34 @@ def decompress(block: bytes) -> np.ndarray:
     if zlib.crc32(block[4:]).to_bytes(4, "little") != block[:4]:
         raise ValueError("a block of token ids does not match its checksum")
     count, kinds, size = (int(x) for x in np.frombuffer(block, "<u4", 3, 4))
-    table = np.frombuffer(zlib.decompress(block[16 : 16 + size]), "<u4").astype(np.int64)
-    found, share = np.cumsum(table[:kinds]), table[kinds:]
-    starts = np.cumsum(share) - share
-    length = math.isqrt(count) + 1
-    lanes = -(-count // length)
+    found = np.cumsum(np.frombuffer(zlib.decompress(block[16 : 16 + size]), "<u4"), dtype=np.int64)
+    lanes, length, last = _shape(count)
     used = np.frombuffer(block, "<u4", lanes, 16 + size).astype(np.int64)
     words = np.append(np.frombuffer(block, "<u4", offset=16 + size + 4 * lanes), [0, 0]).astype(np.uint64)
-    rank_at = np.repeat(np.arange(kinds, dtype=np.int32), share)
 
-    state = _Lanes(lanes, found[-1] >= 1 << 29)
+    model, intervals = _Model(lanes, kinds), _Intervals(lanes)
     at = np.cumsum(used) - used
     code = (words[at] << WORD) | words[at + 1]
     at += 2
-    out = np.zeros((length, lanes), np.uint32)
+    out = np.zeros((length, lanes), np.int64)
+    weighings, counted = _weighings(length), 0
     for i in range(length):
-        n = lanes if i < count - (lanes - 1) * length else lanes - 1
-        state.predict(n)
-        one, two = state.weights
-        place = (code[:n] - state.low[:n]) // state.unit
-        second = place < two
-        first = place < one + two
-        rank = rank_at[np.where(first, 0, place - one - two).astype(np.int64)]
-        actual = np.where(second, state.ids[1], np.where(first, state.ids[0], found[rank]))
-        start = np.where(second, 0, np.where(first, two, one + two + starts[rank].astype(np.uint64))).astype(np.uint64)
-        width = np.where(second, two, np.where(first, one, share[rank].astype(np.uint64))).astype(np.uint64)
-        full = state.narrow(n, start, width)
+        if i in weighings:
+            model.weigh(out[counted:i, : lanes - 1])
+            counted = i
+            id_at = np.repeat(np.arange(kinds), model.share.astype(np.int64))
+        n = lanes if i < last else lanes - 1
+        model.predict(n)
+        unit = intervals.unit(n)
+        place = (code[:n] - intervals.low[:n]) // unit
+        beyond = np.maximum(place, model.to_both) - model.to_both
+        actual = id_at[(beyond / model.rest).astype(np.int64)]
+        one, two = np.flatnonzero(place < model.to_both), np.flatnonzero(place < model.to_two)
+        actual[one] = model.one[one]
+        actual[two] = model.two[two]
+        full, _ = intervals.narrow(unit, *model.part(actual))
         code[full] = (code[full] << WORD) | words[at[full]]
         at[full] += 1
         out[i, :n] = actual
-        state.learn(n, actual.astype(np.int64))
-    return out.T.reshape(-1)[:count]
+        model.learn(n, actual)
+    return found[out.T.reshape(-1)[:count]].astype(np.uint32)

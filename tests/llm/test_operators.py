@@ -85,6 +85,14 @@ def test_range_coder_round_trip(ids):
             decompress(block[:-1] + bytes([block[-1] ^ 1]))
 
 
+def test_range_coder_learns_from_all_of_a_block():
+    lap = np.random.default_rng(5).permutation(4000).astype(np.uint32)
+    ids = np.tile(lap, 50)  # 12 bits an id by frequency alone
+    block = compress(ids)
+    assert (decompress(block) == ids).all()
+    assert len(block) * 8 < 4 * len(ids)
+
+
 def test_sketches_agree_as_sets_do():
     a = prose(4, 3000)
     sets = shingle_sets([" ".join(a), " ".join(a[:2400]), "one", ""], 1)
