@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 #: Letters that the normalisers and byte maps treat one by one.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Parts of a word that never merge: letters before plain punctuation or white space, or all.
-PARTS = re.compile(rf" ?[{LETTERS}]++(?=[\n.,;:!?]|\Z)| ?\S++|\s+(?!\S)|\s+")
+PARTS = re.compile(rf" ?[{LETTERS}]++(?=[ \n.,;:!?]|\Z)| ?\S++|\s+(?!\S)|\s+")
 PLAIN = re.compile(rf" ?[{LETTERS}]+")
-#: Texts in which white space can't be cut at single spaces, or that hold a special token.
-WHOLE = re.compile(r"  |[\x1c-\x1f]")
+#: What white space can't be cut at single spaces around.
+UNEVEN = ("  ", "\x1c", "\x1d", "\x1e", "\x1f")
 
 
 def ids_to_bytes(ids) -> bytes:
@@ -34,13 +34,14 @@ class TextEncoder(dict):
     words: once half of it is full, what wasn't used since the last time is forgotten.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.most = most
         self.older: dict[str, bytes] = {}
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts that hold one of these go to the tokenizer as a whole.
+        self.whole = [*UNEVEN, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         letters = [" "] + [c for c in map(chr, range(0x100)) if re.match(f"[{LETTERS}]", c)]
         self.bytes_as_text = {ord(c): self._as_bytes(c) for c in letters}
 
@@ -62,20 +63,16 @@ class TextEncoder(dict):
 
     def _learn(self, word: str) -> bytes:
         if PLAIN.fullmatch(word):
-            return ids_to_bytes(t.id for t in self.model.tokenize(word.translate(self.bytes_as_text)))
-        if len(parts := PARTS.findall(word)) > 1:
-            return b"".join([self[part] for part in parts])
+            return ids_to_bytes([t.id for t in self.model.tokenize(word.translate(self.bytes_as_text))])
         return ids_to_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null."""
         if not text:
             return b""
-        if WHOLE.search(text) or any(s in text for s in self.special):
+        if any(s in text for s in self.whole):
             return ids_to_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *rest = text.split(" ")
-        get = self.__getitem__
-        return get(first) + b"".join([get(" " + word) for word in rest])
+        return b"".join(map(self.__getitem__, PARTS.findall(text)))
 
 
 class SpanEncoder(TextEncoder):
@@ -98,7 +95,7 @@ class SpanEncoder(TextEncoder):
         """A row for each token of a whole text; none for null."""
         if not text:
             return np.zeros((0, 2), np.int64)
-        if WHOLE.search(text) or any(s in text for s in self.special):
+        if any(s in text for s in self.whole):
             return self._encode(text)
         first, *rest = text.split(" ")
         return self._side_by_side([first, *(" " + word for word in rest)])
