@@ -35,69 +35,69 @@ GAP = b"\xff"
 CLEANED = bytes.maketrans(ENDS + string.ascii_uppercase.encode(), GAP * len(ENDS) + string.ascii_lowercase.encode())
 #: Words that are encoded as one array.
 LETTERS_AT_ONCE = 500_000
+#: An odd number whose products spread edges over a hash table.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 #: Parts that each language's phrases are ranked in before its best are.
 RANKING_PARTS = 64
 
 
 class Trie:
-    """A double-array trie over letters 1 to `letters`.
+    """A trie over letters from 1 on: for each depth a hash table of the edges that lead from it.
 
-    The child of node s by letter c is base[s] + c if that place belongs to s.
-    The nodes of single letters are the letters themselves.
+    An edge is a node and the letter after it. The nodes of single letters are the
+    letters themselves, and a deeper node is the place of its edge, from 1 on. So
+    building takes time in proportion to the edges, however they are spread.
     """
 
-    def __init__(self, letters: int):
-        self.letters = letters
-        self.base = np.zeros(letters + 1, np.int32)
-        self.owner = np.zeros(letters + 1, np.int32)
-        self.used = np.ones(letters + 1, bool)
-        self.first = letters + 1  # all places before it are used
-
-    def _reach(self, size: int) -> None:
-        if size > len(self.used):
-            more = max(size, 2 * len(self.used)) - len(self.used)
-            self.base, self.owner, self.used = (np.concatenate((a, np.zeros(more, a.dtype))) for a in (self.base, self.owner, self.used))
-
-    def _place(self, letters: np.ndarray) -> int:
-        """The first base whose places for all these letters are free."""
-        at = self.first
-        while True:
-            self._reach(at + 4096 + self.letters)
-            free = np.flatnonzero(~self.used[at : at + 4096]) + at
-            fitting = np.flatnonzero(~self.used[(free - letters[0])[:, None] + letters].any(axis=1))
-            if len(fitting):
-                return int(free[fitting[0]] - letters[0])
-            at += 4096
-            if not len(free):
-                self.first = max(self.first, at)
+    def __init__(self):
+        self.tables: list[np.ndarray] = []
+
+    @staticmethod
+    def _edges(table: np.ndarray, nodes: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edges as numbers, and the place in the table where the search for each begins."""
+        edges = nodes.astype(np.uint64) << np.uint64(32) | letters.astype(np.uint64)
+        return edges, (edges * MIXER >> np.uint64(65 - len(table).bit_length())).astype(np.int64)
 
     def add(self, parents: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        """Give each parent, so far without children, a child by each of its letters; return the new nodes."""
-        order = np.lexsort((letters, parents))
-        heads = np.flatnonzero(np.diff(parents[order], prepend=-1))
-        sizes = np.diff(np.append(heads, len(order)))
-        nodes = np.zeros(len(order), np.int64)
-        for k in np.argsort(-sizes, kind="stable")[: (sizes > 1).sum()]:
-            own = order[heads[k] : heads[k] + sizes[k]]
-            nodes[own] = self._place(letters[own]) + letters[own]
-            self.used[nodes[own]] = True
-        single = order[heads[sizes == 1]]
-        self._reach(len(self.used) + len(single) + self.letters)
-        nodes[single] = np.flatnonzero(~self.used[self.letters + 1 :])[: len(single)] + self.letters + 1
-        self.used[nodes[single]] = True
-        self.base[parents] = nodes - letters
-        self.owner[nodes] = parents
-        return nodes
+        """Give the deepest nodes children, each by another edge; return the new nodes."""
+        table = np.zeros(1 << (2 * len(parents)).bit_length(), np.uint64)
+        edges, places = self._edges(table, parents, letters)
+        left = np.arange(len(edges))
+        while len(left):
+            free = left[table[places[left]] == 0]
+            table[places[free]] = edges[free]  # one of those that meet here stays
+            left = left[table[places[left]] != edges[left]]
+            places[left] = (places[left] + 1) % len(table)
+        self.tables.append(table)
+        return places + 1
+
+    def _children(self, depth: int, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The child of each node by its letter; 0 where there is none."""
+        table = self.tables[depth - 1]
+        edges, places = self._edges(table, nodes, letters)
+        there = table[places]
+        children = np.where(there == edges, places + 1, 0)
+        left = np.flatnonzero((there != edges) & (there != 0))
+        while len(left):
+            places[left] = (places[left] + 1) % len(table)
+            there = table[places[left]]
+            found = left[there == edges[left]]
+            children[found] = places[found] + 1
+            left = left[(there != edges[left]) & (there != 0)]
+        return children
 
     def walk(self, text: np.ndarray, length: int) -> np.ndarray:
         """The node of the `length` letters that start at each place of a text; 0 where the trie has none."""
-        nodes = text.astype(np.int64)
-        for k in range(1, length):
-            letter = np.zeros(len(text), np.int64)
-            letter[:-k] = text[k:]
-            child = self.base[nodes] + letter
-            nodes = np.where((nodes > 0) & (letter > 0) & (self.owner[child] == nodes), child, 0)
-        return nodes
+        starts = np.flatnonzero(text)
+        nodes = text[starts].astype(np.int64)
+        for depth in range(1, length):
+            inside = np.searchsorted(starts, len(text) - depth)
+            starts, nodes = starts[:inside], nodes[:inside]
+            nodes = self._children(depth, nodes, text[starts + depth])
+            starts, nodes = starts[nodes > 0], nodes[nodes > 0]
+        found = np.zeros(len(text), np.int64)
+        found[starts] = nodes
+        return found
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, most_words: int = 5) ->
     for k, (lang, word) in enumerate(zip(langs, names), 1):
         letters.setdefault(lang, {})[word.encode()] = k
     levels = [pa.table({"lang": langs, "phrase": list(names), "size": [1] * len(names), "n": words["n"]})]
-    trie = Trie(len(names))
+    trie = Trie()
     phrases = np.arange(1, len(names) + 1)[:, None]
     nodes = phrases[:, 0]
     texts = stored(_lettered(docs, letters)) if letters else None
@@ -200,7 +200,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, most_words: int = 5) ->
         if not len(nodes):
             break
         first, second, n = _count_neighbours(texts, trie, length, least)
-        row = np.zeros(len(trie.base), np.int64)
+        row = np.zeros(nodes.max() + 1, np.int64)
         row[nodes] = np.arange(len(nodes))
         phrases = np.hstack([phrases[row[first]], phrases[row[second], -1:]])
         nodes = trie.add(first, phrases[:, -1]) if len(first) else first

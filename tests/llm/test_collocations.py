@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 import string
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from gridiron.llm import collocations
@@ -75,3 +77,17 @@ def test_scores_beyond_64_bits(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "text string, lang string, n long, phrase string")
     assert collocations.rank_collocations(*collocations.frequent_phrases(docs)).count() == 0
+
+
+def test_a_large_trie_is_built_at_once():
+    """300,000 edges made up for the test, most of them between few letters."""
+    pick = np.random.default_rng(5)
+    pairs = np.unique(np.minimum(pick.zipf(1.2, (700_000, 2)), 30_000), axis=0)[:300_000]
+    began = time.monotonic()
+    trie = collocations.Trie()
+    nodes = trie.add(pairs[:, 0], pairs[:, 1])
+    assert time.monotonic() - began < 5
+    assert len(np.unique(nodes)) == len(pairs)
+    text = np.minimum(pick.zipf(1.2, 50_000), 30_000) * (pick.random(50_000) < 0.9)
+    known = dict(zip(map(tuple, pairs.tolist()), nodes.tolist()))
+    assert trie.walk(text, 2).tolist() == [known.get(pair, 0) for pair in zip(text.tolist(), [*text[1:].tolist(), 0])]
