@@ -44,11 +44,12 @@ def similar_players(players: DataFrame, measures: tuple[str, ...] = SHARES, neig
         "*", f"transform(at, x -> {cell('level', 'x')}) AS cell"
     )
     others = celled.select("level", "cell", F.col("player_id").alias("similar_id"), F.col("name").alias("similar_name"), F.col("at").alias("there"))
-    distance = F.expr(
-        f"round(sqrt(aggregate(zip_with(at, there, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x)), {DECIMALS}) AS distance"
-    )
+    # Players in all their cells are many more rows than the stored table lets Spark expect, too many to broadcast.
+    others = others.hint("merge")
+    squares = " + ".join(f"(at[{i}] - there[{i}]) * (at[{i}] - there[{i}])" for i in range(max(len(used), 1)))
+    distance = F.expr(f"round(sqrt({squares}), {DECIMALS}) AS distance")
     # The smallest cell with enough players; the largest one holds everybody.
-    crowded = celled.groupBy("level", "cell").count().where(f"count > {neighbours} OR level = 0")
+    crowded = celled.groupBy("level", "cell").count().where(f"count > {neighbours} OR level = 0").hint("merge")
     home = celled.join(crowded, ["level", "cell"]).groupBy("player_id").agg(F.max_by(F.struct("level", "cell", "at", "name"), "level").alias("home"))
     near = home.select("player_id", "home.*").join(others, ["level", "cell"]).where("player_id <> similar_id")
     nearest = Window.partitionBy("player_id").orderBy("distance")

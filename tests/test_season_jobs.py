@@ -134,3 +134,12 @@ def test_similar_players_equal_a_full_comparison(spark, scratch_dir, count):
     duck.execute(f"CREATE VIEW players AS SELECT * FROM read_parquet('{path}/*.parquet')")
     rows = assert_same_rows(comparables.similar_players(spark.read.parquet(path)), duck, comparables.SIMILAR_PLAYERS_SQL)
     assert rows >= count * min(10, max(count - 1, 0))
+
+
+def test_similar_players_are_never_sent_to_every_task(spark, scratch_dir, capsys):
+    """A player is in many cells, so that even a small table of players, made up here, becomes a large one."""
+    path = os.path.join(scratch_dir, "players")
+    spark.range(50).selectExpr("id AS player_id", "'P' AS name", "double(id % 7) AS ms_rec").write.parquet(path)
+    comparables.similar_players(spark.read.parquet(path), ("ms_rec",)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
