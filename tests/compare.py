@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 TABLES = ("stat_lines", "box_scores", "schedules", "ratings", "rosters", "player_ages", "documents")
 
@@ -81,3 +84,18 @@ def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, co
             f"columns {cols}\nonly in duckdb: {missing}\nonly in spark: {extra}"
         )
     return sum(got.values())
+
+
+def shuffled_writes(monkeypatch) -> dict[str, bool]:
+    """From now on, the path of every CSV or Parquet write, and whether the write shuffles rows."""
+    noted = {}
+    for name in ("csv", "parquet"):
+        def write(self, path, *args, write=getattr(DataFrameWriter, name), **options):
+            plan = io.StringIO()
+            with contextlib.redirect_stdout(plan):
+                self._df.explain()
+            noted[path] = re.search(r"\bExchange ", plan.getvalue()) is not None
+            write(self, path, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, write)
+    return noted
