@@ -51,6 +51,15 @@ def stat_corrections(parsed: DataFrame) -> DataFrame:
     )
 
 
+def games_loaded_again(lines: DataFrame) -> DataFrame:
+    """game_id of every game with a line that is stored more than once, and seldom one of another game.
+
+    Lines are told apart by a short hash, which is all that is shuffled of them.
+    """
+    hashed = lines.select("game_id", F.hash(*LINE_KEY).alias("line")).repartition("game_id")
+    return hashed.groupBy("game_id", "line").count().where("count > 1").select("game_id").distinct()
+
+
 def latest_loads(lines: DataFrame) -> DataFrame:
     """Each stored line as it was last loaded, once.
 

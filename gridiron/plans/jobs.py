@@ -12,6 +12,7 @@ Each job returns a small lazy DataFrame describing what it wrote.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,24 @@ def row_counts(spark: SparkSession, root: str, names: Iterable[str]) -> DataFram
     return out
 
 
-def store_stat_lines(lines: DataFrame, path: str) -> None:
-    """Store stat lines partitioned by season, replacing the seasons `lines` carries."""
-    write_partitions(lines.select(*spec.STAT_LINE_COLUMNS), path, ("season",))
+def store_stat_lines(lines: DataFrame, path: str, gather: bool = True) -> None:
+    """Store stat lines partitioned by season, replacing the seasons `lines` carries.
+
+    Turn `gather` off for lines that are stored as they were read (see write_partitions).
+    """
+    write_partitions(lines.select(*spec.STAT_LINE_COLUMNS), path, ("season",), gather)
+
+
+#: The most exceptions to a table that are sent to every task. Beyond, they are joined by shuffling all lines.
+MOST_SENT = 2_000_000
+
+
+def _few(exceptions: DataFrame, path: str) -> tuple[DataFrame, bool]:
+    """Exceptions found in a table, stored so that they are worked out once, and whether they are few."""
+    write_table(exceptions, path)
+    found = read_written(exceptions.sparkSession, path, exceptions.columns, exceptions.schema)
+    few = found.count() <= MOST_SENT
+    return (F.broadcast(found) if few else found), few
 
 
 def write_player_seasons(lines: DataFrame, root: str) -> DataFrame:
@@ -127,8 +143,20 @@ def load_payload_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def repair_stored_lines(spark: SparkSession, stored_path: str, staging: str) -> DataFrame:
-    """Rid the stored lines of repeated loads, keeping each line's latest one. Returns the stored lines."""
-    rewrite_in_place(spark, stored_path, staging, corrections.latest_loads)
+    """Rid the stored lines of repeated loads, keeping each line's latest one. Returns the stored lines.
+
+    Only games with a line that seems to be stored twice are compared line by line.
+    All others are copied as they are, without a shuffle.
+    """
+    def latest(lines: DataFrame) -> DataFrame:
+        games, few = _few(corrections.games_loaded_again(lines), f"{staging}/games-{uuid.uuid4().hex}")
+        if not few:
+            return corrections.latest_loads(lines).hint("rebalance", "season")
+        same = lines["game_id"].eqNullSafe(games["game_id"])
+        again = corrections.latest_loads(lines.join(games, same, "left_semi"))
+        return lines.join(games, same, "left_anti").unionByName(again.hint("rebalance", "season"))
+
+    rewrite_in_place(spark, stored_path, staging, latest)
     return read_stat_lines(spark, stored_path)
 
 

@@ -57,14 +57,14 @@ def stat_corrections(spark: SparkSession, source: str) -> DataFrame:
 def repair_stored_lines(spark: SparkSession, source: str) -> DataFrame:
     """The stored stat lines after each repeated load has given way to the latest."""
     folder = run_folder(spark, "repair_stored_lines")
-    jobs.store_stat_lines(read_table(spark, source, "stat_lines"), f"{folder}/stat_lines")
+    jobs.store_stat_lines(read_table(spark, source, "stat_lines"), f"{folder}/stat_lines", gather=False)
     return jobs.repair_stored_lines(spark, f"{folder}/stat_lines", f"{folder}/staging")
 
 
 def refile_stray_lines(spark: SparkSession, source: str) -> DataFrame:
     """The stored stat lines after those filed under the opponent's school are back at the player's own."""
     folder = run_folder(spark, "refile_stray_lines")
-    jobs.store_stat_lines(read_table(spark, source, "stat_lines"), f"{folder}/stat_lines")
+    jobs.store_stat_lines(read_table(spark, source, "stat_lines"), f"{folder}/stat_lines", gather=False)
     schedules, rosters = read_table(spark, source, "schedules"), read_table(spark, source, "rosters")
     return jobs.refile_stray_lines(
         spark, schedules, rosters, f"{folder}/stat_lines", f"{folder}/staging", f"{folder}/moved_lines"

@@ -12,7 +12,7 @@ from gridiron.operators import corrections, ingest
 from gridiron.plans import jobs, runs
 from gridiron.sources import tables
 from gridiron.sources.schemas import STAT_LINES
-from tests.compare import assert_same_rows, duck_over
+from tests.compare import assert_same_rows, duck_over, shuffled_writes
 from tests.conftest import data_dir
 
 DROPPED_NAMES = {" Team", "Team", "- Team"}
@@ -111,3 +111,26 @@ def test_repairing_twice_or_after_a_stop_loses_nothing(spark, scratch_dir, monke
     for _ in range(2):
         kept = [(r.player_id, r.name, r.stat) for r in jobs.repair_stored_lines(spark, stored, staging).collect()]
         assert sorted(kept, key=repr) == [(1, "WREN", "6"), (1, "Wren", "6"), (2, "Wren", None)]
+
+
+def test_only_games_loaded_again_are_shuffled(spark, scratch_dir, monkeypatch):
+    """Made-up lines of two games, one loaded twice; then all lines are compared, as if most games were."""
+    stored, staging = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "staging")
+    rows = [line(1, "5", 2018), line(1, "6", 2018, 3), line(1, "6", 2018, 3), line(1, "7", 2019), line(2, "7", 2019)]
+    lines = spark.createDataFrame(rows, STAT_LINES)
+    assert [r.game_id for r in corrections.games_loaded_again(lines).collect()] == [20180]
+    for most in (jobs.MOST_SENT, 0):
+        monkeypatch.setattr(jobs, "MOST_SENT", most)
+        jobs.store_stat_lines(lines, stored)
+        with monkeypatch.context() as patch:
+            noted = shuffled_writes(patch)
+            kept = jobs.repair_stored_lines(spark, stored, staging).collect()
+        assert sorted((r.player_id, r.stat) for r in kept) == [(1, "6"), (1, "7"), (2, "7")]
+        assert noted[stored] is False
+
+
+@pytest.mark.parametrize("most", [jobs.MOST_SENT, 0])
+def test_repaired_lines_equal_sql(spark, monkeypatch, most):
+    monkeypatch.setattr(jobs, "MOST_SENT", most)
+    source = data_dir("odd")
+    assert_same_rows(runs.repair_stored_lines(spark, source), duck_over(source), corrections.LATEST_LOADS_SQL)
