@@ -27,26 +27,26 @@ def stray_lines(lines: DataFrame, schedules: DataFrame, rosters: DataFrame) -> D
     and that of the school they are filed under doesn't. One row per player and
     game is compared, not every line.
     """
-    athletes = rostered(rosters)
+    athletes = rostered(rosters).groupBy("season", "player_id").agg(F.collect_set("school").alias("own_schools"))
     filed = lines.where(F.col("player_id") != TEAM_PLACEHOLDER_ID).select(*PLAYER_GAME).distinct()
-    other = athletes.withColumnRenamed("school", "opponent")
     return (
-        filed.join(game_opponents(schedules), ["game_id", "school"])
-        .join(other, ["season", "player_id", "opponent"])
-        .join(athletes, ["season", "player_id", "school"], "left_anti")
+        filed.join(athletes, ["season", "player_id"])
+        .where("NOT array_contains(own_schools, school)")
+        .join(game_opponents(schedules), ["game_id", "school"])
+        .where("array_contains(own_schools, opponent)")
         .select(*PLAYER_GAME, F.col("opponent").alias("own_school"))
     )
 
 
-def refile_stray_lines(lines: DataFrame, schedules: DataFrame, rosters: DataFrame) -> DataFrame:
+def refile_stray_lines(lines: DataFrame, strays: DataFrame) -> DataFrame:
     """All lines, with those of stray players moved to the players' own school. Nothing else changes."""
-    moved = lines.join(stray_lines(lines, schedules, rosters), list(PLAYER_GAME), "left")
+    moved = lines.join(strays, list(PLAYER_GAME), "left")
     return moved.withColumn("school", F.coalesce("own_school", "school")).select(*lines.columns)
 
 
-def moved_lines(lines: DataFrame, schedules: DataFrame, rosters: DataFrame) -> DataFrame:
+def moved_lines(lines: DataFrame, strays: DataFrame) -> DataFrame:
     """The lines that refile_stray_lines moves, under their new school, with the former one beside it."""
-    moved = lines.join(stray_lines(lines, schedules, rosters), list(PLAYER_GAME))
+    moved = lines.join(strays, list(PLAYER_GAME))
     return moved.withColumns({"former_school": F.col("school"), "school": F.col("own_school")}).select(*lines.columns, "former_school")
 
 

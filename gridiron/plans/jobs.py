@@ -166,11 +166,17 @@ def refile_stray_lines(spark: SparkSession, schedules: DataFrame, rosters: DataF
 
     The moved lines are listed first, with their former school. Each run needs a
     report folder of its own; a rerun after a stop takes the stopped run's, where
-    seasons that are already mended keep their list.
+    seasons that are already mended keep their list. Stray players are found once;
+    while they are few, no line is shuffled.
     """
-    moved = roster_checks.moved_lines(read_stat_lines(spark, stored_path), schedules, rosters)
-    write_partitions(moved, report_path, ("season",))
-    rewrite_in_place(spark, stored_path, staging, lambda lines: roster_checks.refile_stray_lines(lines, schedules, rosters))
+    def refiled(lines: DataFrame) -> DataFrame:
+        found = roster_checks.stray_lines(lines, schedules, rosters)
+        strays, few = _few(found, f"{staging}/strays-{uuid.uuid4().hex}")
+        write_partitions(roster_checks.moved_lines(lines, strays), report_path, ("season",))
+        lines = roster_checks.refile_stray_lines(lines, strays)
+        return lines if few else lines.hint("rebalance", "season")
+
+    rewrite_in_place(spark, stored_path, staging, refiled)
     return read_stat_lines(spark, stored_path)
 
 

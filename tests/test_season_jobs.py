@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from gridiron.operators import comparables, game_logs, rosters, special_teams, t
 from gridiron.plans import jobs, runs, tables
 from gridiron.sources import tables as sources
 from gridiron.sources.schemas import ROSTERS, SCHEDULES, STAT_LINES
-from tests.compare import assert_same_rows, duck_over
+from tests.compare import assert_same_rows, duck_over, shuffled_writes
 from tests.conftest import data_dir
 
 WHEN = dt.datetime(2019, 9, 8, tzinfo=dt.timezone.utc)
@@ -143,3 +144,16 @@ def test_similar_players_are_never_sent_to_every_task(spark, scratch_dir, capsys
     comparables.similar_players(spark.read.parquet(path), ("ms_rec",)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_refiling_few_lines_shuffles_none(spark, monkeypatch):
+    noted = shuffled_writes(monkeypatch)
+    runs.refile_stray_lines(spark, data_dir("sf0.01"))
+    tables_of_lines = {path: shuffled for path, shuffled in noted.items() if not re.search("/(strays-|moved_lines|steps)", path)}
+    assert len(tables_of_lines) == 2 and not any(tables_of_lines.values())
+
+
+def test_refiling_many_lines_gives_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "MOST_SENT", 0)
+    source = data_dir("odd")
+    assert_same_rows(runs.refile_stray_lines(spark, source), duck_over(source), rosters.REFILE_STRAY_LINES_SQL)
