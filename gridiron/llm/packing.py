@@ -114,13 +114,13 @@ def pack_documents(
     end = ids_to_bytes([end_id])
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer).encode_all
         windows = Windows(length, open_windows, TaskContext.get().partitionId() * TASK_SEQUENCES)
 
         def pieces() -> Iterator[tuple]:
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = encode(text.as_py()) + end
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                    ids += end
                     for piece in windows.add(doc_id, 0, ids, len(ids) // 4):
                         yield (*piece, False)
             for piece in windows.rest():

@@ -35,7 +35,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = ids_to_bytes([end_id])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer).encode_all
         part = TaskContext.get().partitionId()
         before = tokens = 0
         doc_ids: list[int | None] = []
@@ -49,9 +49,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             })
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 doc_ids.append(doc_id)
-                texts.append(encode(text.as_py()) + end)
+                texts.append(ids + end)
                 tokens += len(texts[-1]) // 4
                 if tokens >= BLOCK_TOKENS:
                     yield block()

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +77,27 @@ def test_encoder_equals_the_tokenizer(text):
         assert list(map(tuple, encoder.spans(text).tolist())) == expected
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"ab .,='\n\té×1²中_", "\x85", "\u2003", "\u0338", "<|endoftext|>"]), max_size=12).map("".join)))
+def test_many_texts_encoded_together_equal_the_tokenizer(texts):
+    for encoder in (BYTE_ENCODER, WORD_ENCODER):
+        expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(texts, pa.string()))] == expected
+
+
+def test_a_word_is_looked_up_once_for_many_texts():
+    looked_up = []
+
+    class Watched(TextEncoder):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    encoded = list(Watched(WORDS).encode_all(pa.array(["one two two, two", None, "one two", ""] * 100)))
+    assert encoded == [WORD_ENCODER.encode(text) for text in ["one two two, two", None, "one two", ""] * 100]
+    assert sorted(looked_up) == [" two", ",", "one"]
+
+
 @pytest.mark.parametrize("ids", [[], [7], [1] * 999, list(range(2000)), [2**31, 0, 2**31]])
 def test_range_coder_round_trip(ids):
     block = compress(np.array(ids, np.uint32))
