@@ -22,21 +22,30 @@ MIX = 10
 ORDER0 = 20
 #: Bits of the table of what followed two ids.
 PAIRS = 18
+#: An entry of a prediction's table is an id and, above it, the trust in it from 0 to 3.
+ID, TRUST = np.uint32((1 << ORDER0) - 1), np.uint32(ORDER0)
+ONE_TRUST, MOST_TRUST, FRESH = np.uint32(1 << ORDER0), np.uint32(3 << ORDER0), np.uint32(1 << 31)
 WORD = np.uint64(32)
 LOW32 = np.uint64(0xFFFFFFFF)
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """table[places] for places that are known to be in the table, which numpy needn't check first."""
+    return table.take(places, mode="clip")
+
+
 class _Model:
     """What all lanes have learnt so far; ids are places in the block's sorted list of ids."""
 
     def __init__(self, lanes: int, kinds: int):
         self.kinds = kinds
         self.counts = np.ones(kinds, np.int64)
-        #: An id times 4, plus the trust in it, by the id before and by the two before.
-        self.after_one = np.zeros(kinds, np.int64)
-        self.after_two = np.zeros(1 << PAIRS, np.int64)
+        #: Entries by the id before and by the two before.
+        self.after_one = np.zeros(kinds, np.uint32)
+        self.after_two = np.zeros(1 << PAIRS, np.uint32)
         #: For each pair of trusts, how often order 2, order 1 alone or neither was right.
         self.right = np.ones((16, 3))
+        self.outcomes: list[np.ndarray] = []
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
 
@@ -47,6 +56,9 @@ class _Model:
         share[np.argmax(share)] += (1 << ORDER0) - share.sum()
         self.share = share.astype(np.uint64)
         self.start = (np.cumsum(share) - share).astype(np.uint64)
+        if self.outcomes:
+            self.right += np.bincount(np.concatenate(self.outcomes), minlength=48).reshape(16, 3)
+            self.outcomes.clear()
         earned = self.right / self.right.sum(axis=1, keepdims=True)
         two, one = (1 + earned[:, :2] * ((1 << MIX) - 3)).astype(np.uint64).T
         self.shares = two << np.uint64(ORDER0), two + one << np.uint64(ORDER0), (1 << MIX) - two - one
@@ -55,17 +67,18 @@ class _Model:
         """Look up both guesses for the first n lanes and what each prediction has of the interval."""
         last = self.last[:n]
         pair = (last * 40503 + self.before[:n]) & ((1 << PAIRS) - 1)
-        self.known = (self.after_one, last.copy(), self.after_one[last]), (self.after_two, pair, self.after_two[pair])
-        one, two = (entry for _, _, entry in self.known)
-        self.one, self.two = one >> 2, two >> 2
-        self.level = (two & 3) * 4 + (one & 3)
-        self.to_two, self.to_both, self.rest = (share[self.level] for share in self.shares)
+        one, two = _at(self.after_one, last), _at(self.after_two, pair)
+        self.known = (self.after_one, last.copy(), one), (self.after_two, pair, two)
+        self.one, self.two = one & ID, two & ID
+        self.level = (two >> TRUST) * np.uint32(4) + (one >> TRUST)
+        self.to_two, self.to_both, self.rest = (_at(share, self.level) for share in self.shares)
 
     def part(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids' parts of the interval."""
-        one, two = self.hits = np.flatnonzero(ids == self.one), np.flatnonzero(ids == self.two)
-        start = self.to_both + self.rest * self.start[ids]
-        width = self.rest * self.share[ids]
+        small = ids.astype(np.uint32)
+        one, two = self.hits = np.flatnonzero(small == self.one), np.flatnonzero(small == self.two)
+        start = self.to_both + self.rest * _at(self.start, ids)
+        width = self.rest * _at(self.share, ids)
         start[one] = self.to_two[one]
         width[one] = self.to_both[one] - self.to_two[one]
         start[two] = 0
@@ -73,15 +86,16 @@ class _Model:
         return start, width
 
     def learn(self, n: int, ids: np.ndarray) -> None:
-        outcome = self.level * 3 + 2
+        outcome = self.level * np.uint32(3) + np.uint32(2)
+        fresh = ids.astype(np.uint32) | FRESH
         for k, ((table, slots, entry), hit) in enumerate(zip(self.known, self.hits)):
-            outcome[hit] = self.level[hit] * 3 + 1 - k
-            changed = entry - 1
-            fresh = np.flatnonzero((entry & 3) == 0)
-            changed[fresh] = ids[fresh] * 4
-            changed[hit] = np.minimum(entry[hit] + 1, entry[hit] | 3)
+            outcome[hit] = _at(self.level, hit) * np.uint32(3) + np.uint32(1 - k)
+            # Without trust the subtraction wraps around to more than any fresh id.
+            changed = np.minimum(entry - ONE_TRUST, fresh) & ~FRESH
+            right = _at(entry, hit)
+            changed[hit] = np.minimum(right + ONE_TRUST, right | MOST_TRUST)
             table[slots] = changed
-        self.right += np.bincount(outcome, minlength=48).reshape(16, 3)
+        self.outcomes.append(outcome)
         self.before[:n] = self.last[:n]
         self.last[:n] = ids
 
@@ -102,7 +116,7 @@ class _Intervals:
         self.low[:n] += unit * start
         self.range[:n] = unit * width
         full = np.flatnonzero(self.range[:n] <= LOW32)
-        low, size = self.low[full], self.range[full]
+        low, size = _at(self.low, full), _at(self.range, full)
         split = (low >> WORD) != ((low + size - np.uint64(1)) >> WORD)
         size = np.where(split, (~low + np.uint64(1)) & LOW32, size)
         self.low[full] = low << WORD
@@ -193,13 +207,13 @@ def decompress(block: bytes) -> np.ndarray:
         if i in weighings:
             model.weigh(out[counted:i, : lanes - 1])
             counted = i
-            id_at = np.repeat(np.arange(kinds), model.share.astype(np.int64))
+            id_at = np.repeat(np.arange(kinds, dtype=np.min_scalar_type(kinds)), model.share.astype(np.int64))
         n = lanes if i < last else lanes - 1
         model.predict(n)
         unit = intervals.unit(n)
         place = (code[:n] - intervals.low[:n]) // unit
         beyond = np.maximum(place, model.to_both) - model.to_both
-        actual = id_at[(beyond / model.rest).astype(np.int64)]
+        actual = _at(id_at, beyond.astype(np.uint32) // model.rest.astype(np.uint32)).astype(np.int64)
         one, two = np.flatnonzero(place < model.to_both), np.flatnonzero(place < model.to_two)
         actual[one] = model.one[one]
         actual[two] = model.two[two]
