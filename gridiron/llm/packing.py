@@ -84,7 +84,7 @@ def _batches(pieces: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     rows: list[tuple] = []
     for piece in pieces:
         rows.append(piece)
-        if len(rows) == 4096:
+        if len(rows) == 1024:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
             rows = []
     if rows:

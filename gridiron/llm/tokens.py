@@ -25,7 +25,7 @@ PLAIN = re.compile(rf" ?[{LETTERS}]+")
 #: White space that spans can't be cut at single spaces around.
 UNEVEN = ("  ", "\x1c", "\x1d", "\x1e", "\x1f")
 #: Bytes of text that are cut into words at once; a longer text is cut on its own.
-TOGETHER = 8_000_000
+TOGETHER = 2_000_000
 #: Longer words are seldom repeated, so they are not remembered.
 LONGEST = 200
 
@@ -117,6 +117,8 @@ class TextEncoder(dict):
         bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
         for first, end in zip(bounds, bounds[1:]):
             yield from self._encode_together(texts[first:end])
+            # What the pool keeps for later would add to the memory of all workers of a machine.
+            pa.default_memory_pool().release_unused()
 
     def _encode_together(self, texts: pa.LargeStringArray) -> Iterator[bytes]:
         _, places, data = texts.buffers()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,22 @@ def test_a_full_encoder_still_gives_the_tokenizers_ids():
         text = f"the word{k % 11}, the été{k % 5} of {k}\n\nthe end"
         assert encoder.encode(text) == tokens.ids_to_bytes(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
         assert len(encoder) + len(encoder.older) <= 6
+
+
+def test_memory_of_encoding_many_texts_is_bounded():
+    encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = pa.array(["the end of a long day " * 100] * 8_000)
+    usual, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(counted)
+    try:
+        assert len({ids for ids in encoder.encode_all(texts)}) == 1
+    finally:
+        pa.set_memory_pool(usual)
+    assert counted.max_memory() < 16_000_000
+
+
+def test_packed_pieces_leave_a_task_in_small_batches():
+    pieces = ((k, 0, 1024, bytes(4096), 1024, k, 0) for k in range(5_000))
+    batches = list(packing._batches(pieces, packing.ARROW_PIECE))
+    assert sum(b.num_rows for b in batches) == 5_000
+    assert max(b.nbytes for b in batches) < 5_000_000
